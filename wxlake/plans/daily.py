@@ -61,9 +61,12 @@ def fuse_ranked(cands: DataFrame, keys: list[str], measures) -> DataFrame:
     return cands.groupBy(*keys).agg(*aggs)
 
 
-def daily_masks(spark: SparkSession, root: str, as_of=None, min_count: int = 23) -> DataFrame:
-    """The fused daily product with source masks instead of letters (shared by the monthly product)."""
-    tables = Tables(spark, root)
+def daily_masks(spark: SparkSession, root: str, as_of=None, min_count: int = 23, tables=None) -> DataFrame:
+    """The fused daily product with source masks instead of letters (shared by the monthly product).
+
+    ``tables`` may supply the input frames by table name instead of ``root``.
+    """
+    tables = tables if tables is not None else Tables(spark, root)
     rolled = rolled_hours(tables, min_count, as_of).filter(F.col("date") <= date_lit(horizon_date(as_of)))
     cands = stack([
         daily_source(tables, "daily_national", as_of).withColumn("rank", F.lit(0)),
@@ -73,12 +76,16 @@ def daily_masks(spark: SparkSession, root: str, as_of=None, min_count: int = 23)
     return fuse_ranked(core_present(cands), ["station", "date"], DAILY_MEASURES)
 
 
-def export_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Per station and local day: daily national (A), GHCN (B), then gated rollups of fused hours
-    (C..G by hourly source), each value with the letters of the sources behind it."""
-    d = daily_masks(spark, root, as_of, min_count=23)
+def daily_layout(d: DataFrame) -> DataFrame:
+    """Masks rendered as the daily product's letters."""
     cols = [F.col("station"), F.col("date")]
     cols += [F.col(m).cast(DAY_TYPES[m]).alias(m) for m in DAILY_MEASURES]
     cols += [F.when(F.col(m).isNotNull(), letters(f"{m}__mask", DAILY_LETTERS)).alias(f"{m}_flag")
              for m in DAILY_MEASURES]
     return d.select(*cols)
+
+
+def export_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per station and local day: daily national (A), GHCN (B), then gated rollups of fused hours
+    (C..G by hourly source), each value with the letters of the sources behind it."""
+    return daily_layout(daily_masks(spark, root, as_of, min_count=23))

@@ -28,3 +28,35 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+class FrameTables:
+    """The ``Tables`` interface over DataFrames already at hand (for example landed stream rows)."""
+
+    def __init__(self, frames: dict[str, DataFrame], fallback: Tables | None = None):
+        self.frames = frames
+        self.fallback = fallback
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.fallback is None:
+            raise KeyError(name)
+        return self.fallback[name]
+
+
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stored table read as a stream of arriving files.
+
+    A table folder is watched as a whole; a table stored as one file is
+    watched through its parent folder with a file-name filter.
+    """
+    import os
+
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
