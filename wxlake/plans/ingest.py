@@ -21,6 +21,7 @@ from wxlake.sources.feeds.isd import isd_lines
 from wxlake.sources.feeds.metar import metar_reports
 from wxlake.sources.feeds.metno import metno_steps
 from wxlake.sources.feeds.stationdocs import station_documents
+from wxlake.session import join_dimension
 from wxlake.sources.tables import Tables
 
 
@@ -36,16 +37,24 @@ def decode_ghcn_elements(spark: SparkSession, root: str) -> DataFrame:
     return ghcn_distinct(lines_of(Tables(spark, root)["feed_lines"], "ghcn"))
 
 
-def ghcn_daily_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """GHCN lines to one daily_ghcn row per station and date (latest arrival per element)."""
+def ghcn_candidates(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Decoded element values of known stations, with their arrival, before de-duplication."""
     el = ghcn_elements(lines, keep_arrival=True).filter(F.col("element").isin(*ELEMENTS))
-    el = resolve_station(el, stations, "ghcn", "ghcn")
-    el = latest_arrival(el, ["station", "date", "element"])
+    return resolve_station(el, stations, "ghcn", "ghcn").drop("ghcn", "flags")
+
+
+def ghcn_pivot(latest: DataFrame) -> DataFrame:
+    """Latest element values to one row per station and date."""
     v = F.col("value").cast("double")
-    return el.groupBy("station", "date").agg(*[
+    return latest.groupBy("station", "date").agg(*[
         F.max(F.when(F.col("element") == e, conv(v))).alias(m) for e, (m, conv) in ELEMENTS.items()])
 
 
+def ghcn_daily_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """GHCN lines to one daily_ghcn row per station and date (latest arrival per element)."""
+    return ghcn_pivot(latest_arrival(ghcn_candidates(lines, stations), ["station", "date", "element"]))
+
+
 def ingest_ghcn_daily(spark: SparkSession, root: str) -> DataFrame:
     """daily_ghcn after upserting the landed GHCN records."""
     t = Tables(spark, root)
@@ -53,14 +62,15 @@ def ingest_ghcn_daily(spark: SparkSession, root: str) -> DataFrame:
     return merge_into(t["daily_ghcn"], "daily_ghcn", rows)
 
 
-def isd_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
+def isd_candidates(lines: DataFrame, stations: DataFrame) -> DataFrame:
     dec = isd_lines(lines)
     dim = stations.filter(F.col("usaf").isNotNull() & F.col("wban").isNotNull()) \
         .groupBy("usaf", "wban").agg(F.min("id").alias("station"))
-    from wxlake.session import join_dimension
+    return join_dimension(dec, dim, ["usaf", "wban"]).drop("usaf", "wban")
 
-    dec = join_dimension(dec, dim, ["usaf", "wban"])
-    return latest_arrival(dec, ["station", "time"])
+
+def isd_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    return latest_arrival(isd_candidates(lines, stations), ["station", "time"])
 
 
 def ingest_isd_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +79,12 @@ def ingest_isd_hourly(spark: SparkSession, root: str) -> DataFrame:
     return merge_into(t["hourly_isd"], "hourly_isd", isd_rows(lines_of(t["feed_lines"], "isd"), t["stations"]))
 
 
+def metar_candidates(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    return resolve_station(metar_reports(lines), stations, "icao", "icao").drop("icao")
+
+
 def metar_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    dec = resolve_station(metar_reports(lines), stations, "icao", "icao")
-    return latest_arrival(dec, ["station", "time"])
+    return latest_arrival(metar_candidates(lines, stations), ["station", "time"])
 
 
 def ingest_metar_cycle(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +93,15 @@ def ingest_metar_cycle(spark: SparkSession, root: str) -> DataFrame:
     return merge_into(t["hourly_metar"], "hourly_metar", metar_rows(lines_of(t["feed_lines"], "metar"), t["stations"]))
 
 
-def dwd_daily_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
+def dwd_daily_candidates(lines: DataFrame, stations: DataFrame) -> DataFrame:
     dec = resolve_station(dwd_daily_lines(lines), stations, "national_id", "national_id", country="DE",
                           extra=("altitude",))
-    dec = latest_arrival(dec, ["station", "date"])
-    return dec.withColumn("pres", tenth_even(sea_level_pressure("pres_station", "tavg", "altitude")))
+    dec = dec.withColumn("pres", tenth_even(sea_level_pressure("pres_station", "tavg", "altitude")))
+    return dec.drop("national_id", "pres_station", "altitude")
+
+
+def dwd_daily_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    return latest_arrival(dwd_daily_candidates(lines, stations), ["station", "date"])
 
 
 def ingest_dwd_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -94,17 +111,18 @@ def ingest_dwd_daily(spark: SparkSession, root: str) -> DataFrame:
                       dwd_daily_rows(lines_of(t["feed_lines"], "dwd_daily"), t["stations"]))
 
 
-def metno_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
+def metno_candidates(lines: DataFrame, stations: DataFrame) -> DataFrame:
     steps = metno_steps(lines)
     known = stations.select(F.col("id").alias("station"), F.col("mosmix").isNotNull().alias("has_mosmix"))
-    from wxlake.session import join_dimension
-
     steps = join_dimension(steps, known, "station")
     only_prcp = F.col("has_mosmix")
     for m in ("temp", "rhum", "pres", "cldc", "wspd", "wpgt", "wdir", "coco"):
         steps = steps.withColumn(m, F.when(~only_prcp, F.col(m)))
-    steps = steps.withColumn("rhum", F.round("rhum", 0)).withColumn("wdir", F.round("wdir", 0))
-    return latest_arrival(steps, ["station", "time"])
+    return steps.withColumn("rhum", F.round("rhum", 0)).withColumn("wdir", F.round("wdir", 0)).drop("has_mosmix")
+
+
+def metno_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    return latest_arrival(metno_candidates(lines, stations), ["station", "time"])
 
 
 def ingest_metno_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -129,3 +147,12 @@ def station_table(lines: DataFrame) -> DataFrame:
 def import_station_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The station table rebuilt from the landed station documents."""
     return station_table(lines_of(Tables(spark, root)["feed_lines"], "station"))
+
+
+# Feed -> (stored table, decoder to arrival-stamped candidates, de-duplication key, finisher).
+FEED_JOBS = {
+    "ghcn": ("daily_ghcn", ghcn_candidates, ["station", "date", "element"], ghcn_pivot),
+    "isd": ("hourly_isd", isd_candidates, ["station", "time"], None),
+    "dwd_daily": ("daily_national", dwd_daily_candidates, ["station", "date"], None),
+    "metno": ("hourly_model", metno_candidates, ["station", "time"], None),
+}
