@@ -81,7 +81,9 @@ def daily_anomalies(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     d = export_daily(spark, root, as_of).select("station", "date", "tmin", "tmax")
     n = export_normals(spark, root, as_of).filter((F.col("start") == 1991) & (F.col("end") == 2020)) \
         .select("station", "month", F.col("tmin").alias("n_tmin"), F.col("tmax").alias("n_tmax"))
-    j = join_dimension(d.withColumn("month", F.month("date")), n, ["station", "month"])
+    # The normals are a derived table (twelve rows per station and period): a plain join lets AQE
+    # broadcast them from their measured size instead of computing them once more just to count them.
+    j = d.withColumn("month", F.month("date")).join(n, ["station", "month"])
     out = j.select("station", "date",
                    (F.col("tmin") - F.col("n_tmin")).cast("decimal(5,1)").alias("tmin_anom"),
                    (F.col("tmax") - F.col("n_tmax")).cast("decimal(5,1)").alias("tmax_anom"))

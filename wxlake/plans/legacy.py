@@ -13,23 +13,25 @@ from wxlake.operators.rollup import day_rollup, month_rollup
 from wxlake.plans.common import date_lit, horizon_date
 from wxlake.plans.daily import hours_prefilter, station_zones
 from wxlake.plans.monthly import month_start_ok
-from wxlake.session import join_dimension
+from wxlake.session import small_dimension
 from wxlake.sources.tables import Tables
 
 LEGACY_MONTH_MEASURES = ("tavg", "tmin", "tmax", "prcp", "snow", "wdir", "wspd", "wpgt", "pres", "tsun")
 LEGACY_DAY_TYPES = dict({m: MEASURE_TYPES[m] for m in DAILY_MEASURES}, wdir=MEASURE_TYPES["wspd"])
 
 
-def source_day_rollup(tables: Tables, name: str, as_of, min_reports: int = 24) -> DataFrame:
+def source_day_rollup(tables: Tables, name: str, as_of, min_reports: int = 24,
+                      zones: DataFrame | None = None) -> DataFrame:
     """One hourly source rolled up alone per station and local date of each report.
 
     Gates count reports, not distinct hours; copies of a report count once.
+    ``zones`` may pass the (station, tz) dimension already size-checked.
     """
     df = tables[name].filter(hours_prefilter(as_of))
     measures = [m for m in TABLES[name].measures if m in ("temp", "prcp", "snow", "wdir", "wspd", "wpgt", "pres")]
     df = df.select("station", "time", *measures).dropDuplicates(["station", "time"])
-    zoned = join_dimension(df, station_zones(tables), "station")
-    zoned = zoned.withColumn("date", F.to_date(to_local("time", "tz")))
+    zones = small_dimension(station_zones(tables)) if zones is None else zones
+    zoned = df.join(zones, "station").withColumn("date", F.to_date(to_local("time", "tz")))
     return day_rollup(zoned, ["station", "date"], min_reports, with_masks=False, wdir_integer=False)
 
 
@@ -44,8 +46,9 @@ def legacy_days(spark: SparkSession, root: str, as_of, hourly_sources, require_c
     tables = Tables(spark, root)
     frames = [_daily_candidate(tables, "daily_national").withColumn("rank", F.lit(0)),
               _daily_candidate(tables, "daily_ghcn").withColumn("rank", F.lit(1))]
+    zones = small_dimension(station_zones(tables))
     for i, name in enumerate(hourly_sources):
-        r = source_day_rollup(tables, name, as_of)
+        r = source_day_rollup(tables, name, as_of, zones=zones)
         frames.append(r.select("station", "date", *[F.col(m).cast(LEGACY_DAY_TYPES[m]).alias(m)
                                                      for m in DAILY_MEASURES]).withColumn("rank", F.lit(2 + i)))
     cands = stack(frames).filter(F.col("date") <= date_lit(horizon_date(as_of)))

@@ -32,14 +32,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def small_dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when a bounded count proves it holds at most ``max_rows`` rows."""
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+
+
 def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a fact table to a small dimension.
 
     The dimension is broadcast only after a bounded count proves it small;
     otherwise the join stays a shuffle join, which AQE may still convert.
+    Meant for stored or cheaply derived dimensions (the station table and
+    its projections): the count is a job of its own, so a dimension computed
+    from large inputs is better joined plainly and left to AQE, which decides
+    from the measured size of the materialized side.
     """
-    n = dim.limit(max_rows + 1).count()
-    if n <= max_rows:
-        dim = F.broadcast(dim)
-    return facts.join(dim, on, how)
+    return facts.join(small_dimension(dim, max_rows), on, how)
