@@ -33,3 +33,20 @@ def test_sql_functions(spark):
                   "wx_mean_direction(sin(radians(350)) + sin(radians(10)), cos(radians(350)) + cos(radians(10))) AS w, "
                   "round(wx_sea_level_pressure(950.0, 15.0, 500.0), 1) AS p").first()
     assert (r.d, r.o, r.w, r.p) == (9.3, 2.0, 0.0, 1007.7)
+
+
+def test_station_snapshots_replace_whole(spark, sf0001, scratch):
+    from wxlake.plans.catalog import publish_station_snapshot
+    from wxlake.plans.inventory import refresh_inventory_wide
+    from wxlake.sources.sinks import current_snapshot
+    from wxlake.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    expected = {"stations": t["stations"].count(), "inventory": t["inventory"].count(),
+                "stations_inventory": refresh_inventory_wide(spark, sf0001).count()}
+    first = {r.snapshot: r.rows for r in publish_station_snapshot(spark, sf0001, scratch).collect()}
+    v1 = current_snapshot(spark, f"{scratch}/stations")
+    second = {r.snapshot: r.rows for r in publish_station_snapshot(spark, sf0001, scratch).collect()}
+    v2 = current_snapshot(spark, f"{scratch}/stations")
+    assert first == second == expected
+    assert v1 != v2 and spark.read.parquet(v2).count() == expected["stations"]
