@@ -60,7 +60,8 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
     padded = np.zeros(-(-len(values) // 64) * 64, dtype="<u8")
     padded[:len(values)] = values
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view("<u8")[:, :, 0]
+    packed = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(packed).view("<u8")[:, :, 0]
 
 
 def within_radius(planes: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
