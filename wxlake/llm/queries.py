@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import bytebpe, simhash, tokenfiles, toxicity, urlfilter
+from wxlake.llm import bytebpe, contamination, linededup, simhash, tokenfiles, toxicity, urlfilter
 from wxlake.llm.tables import crc_remainder
 
 URL_RULES = [urlfilter.Rule("net", "/", "block"), urlfilter.Rule("example.net", "/en/", "allow"),
@@ -24,6 +24,18 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document inside 13-word passages of the benchmark, and the items they come from."""
+    found = contamination.contamination(spark, _table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, give or take two characters."""
+    return linededup.repeated_lines(spark, _table(spark, root, "documents")).drop("row")
+
+
 def byte_bpe_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document with the many-language byte-level vocabulary, decode it again, and digest both."""
     path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"

@@ -42,3 +42,17 @@ def groups(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[str
         size += len(text or "")
     if texts:
         yield texts[start:]
+
+
+def text_key() -> Column:
+    """A row's identity as a hash of ``doc_id`` and ``text``: the same on every reading, equal only for repeated rows."""
+    return F.xxhash64(F.col("doc_id"), F.col("text").cast("string"))
+
+
+def broadcast_if_small(stored_table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcast if it has at most ``max_rows`` rows.
+
+    Counting a stored table reads only file footers.  A larger table is left to
+    Spark's shuffle joins.
+    """
+    return F.broadcast(stored_table) if stored_table.count() <= max_rows else stored_table
