@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import bytebpe, contamination, linededup, simhash, tokenfiles, toxicity, urlfilter
+from wxlake.llm import bytebpe, contamination, linededup, simhash, tokenfiles, toxicity, urlfilter, vectors
 from wxlake.llm.tables import crc_remainder
 
 URL_RULES = [urlfilter.Rule("net", "/", "block"), urlfilter.Rule("example.net", "/en/", "allow"),
@@ -24,6 +24,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for each one whose id is divisible by 20."""
+    return vectors.nearest_vectors(spark, _table(spark, root, "embeddings"), F.col("id") % 20 == 0)
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document inside 13-word passages of the benchmark, and the items they come from."""
     found = contamination.contamination(spark, _table(spark, root, "documents"), _table(spark, root, "benchmark"))
