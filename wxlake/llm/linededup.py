@@ -3,8 +3,8 @@
 Two lines at most k edits apart agree on one of k + 1 segments of the shorter
 one.  Every line is therefore filed under its segments and looked up under the
 substrings that could be a segment of a line up to k characters shorter; lines
-that meet are verified by a banded, bit-parallel edit distance.  Only hashes are
-shuffled until a line has met another.
+that meet are verified by an edit distance computed in a band around the diagonal.
+Only hashes are shuffled until a line has met another.
 """
 
 from __future__ import annotations
@@ -31,16 +31,16 @@ def _segment(number: int, length: Column, edits: int) -> tuple[Column, Column]:
     return even * number, even if number < edits else length - even * edits
 
 
-def segment_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: Column, chars: Column, edits: int) -> Column:
     """Hashes under which a line is filed (``own``) or looked up among lines up to ``edits`` characters shorter.
 
-    A segment that matches with ``a`` edits before it has moved by at most a;
+    ``chars`` is the line's length.  A segment that matches with ``a`` edits before it has moved by at most a;
     of the places so possible only those are taken that some segment must hit
     (multi-match-aware selection), which is enough for every pair.
     """
     keys = []
     for shorter in range(edits + 1):
-        length = F.length(line) - shorter
+        length = chars - shorter
         for number in range(edits + 1):
             start, size = _segment(number, length, edits)
             low, high = max(-number, shorter - (edits - number)), min(number, shorter + (edits - number))
@@ -50,39 +50,11 @@ def segment_keys(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def within_edits(left: Column, right: Column, edits: int) -> Column:
-    """Whether two arrays of characters are at most ``edits`` insertions, deletions and replacements apart.
-
-    Reads ``right`` once.  One word per number of errors holds, as bits, the
-    diagonals of the band that are reachable with that many errors.
-    """
-    band = (1 << 2 * edits + 1) - 1
-    start = F.struct(F.lit(0).alias("at"), *[F.lit(((1 << e + 1) - 1) << edits).alias(f"e{e}") for e in range(edits + 1)])
-
-    def read(state: Column, char: Column) -> Column:
-        same = F.lit(0)
-        for bit in range(2 * edits + 1):
-            same = same.bitwiseOR(F.when(F.get(left, state["at"] + (bit - edits)).eqNullSafe(char), 1 << bit).otherwise(0))
-        return F.struct((state["at"] + 1).alias("at"), same.alias("same"), *[state[f"e{e}"].alias(f"e{e}") for e in range(edits + 1)])
-
-    def step(state: Column, char: Column) -> Column:
-        seen = read(state, char)
-        now = [seen["e0"].bitwiseAND(seen["same"])]
-        for e in range(1, edits + 1):
-            fewer = seen[f"e{e - 1}"]
-            now.append(seen[f"e{e}"].bitwiseAND(seen["same"]).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
-                       .bitwiseOR(F.shiftleft(now[-1], 1)).bitwiseAND(F.lit(band)))
-        moved = F.struct(seen["at"].alias("at"), *[n.alias(f"e{e}") for e, n in enumerate(now)])
-        return F.when(state[f"e{edits}"] == 0, state).otherwise(moved)
-
-    end, last = F.size(left) - F.size(right), F.array(*[F.lit(1 << bit) for bit in range(2 * edits + 1)])
-    return (F.abs(end) <= edits) & F.aggregate(
-        right, start, step, lambda state: state[f"e{edits}"].bitwiseAND(F.get(last, end + edits)) != 0)
-
-
 def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     """(id1, id2) of the distinct lines that have an earlier line within ``edits`` edits."""
-    filed = lines.select("id1", "id2", F.explode(segment_keys(F.col("line"), edits)).alias("at")).select("id1", "id2", "at.*")
+    measured = lines.select("id1", "id2", "line", F.length("line").alias("chars"))
+    filed = (measured.withColumn("keys", segment_keys(F.col("line"), F.col("chars"), edits))
+             .select("id1", "id2", F.explode("keys").alias("at")).select("id1", "id2", "at.*"))
     # A key matters if a line filed under it meets another one; equal lines have equal ids.
     meeting = filed.groupBy("key").agg(F.min("id1").alias("low"), F.max("id1").alias("high"), F.max("own").alias("own"))
     meeting = stored(spark, meeting.where("own and low <> high").select("key"), "meeting-segments")
@@ -97,9 +69,9 @@ def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame
     dealt = (members.join(blocks, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("key", "id1", "id2", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     cells = dealt.join(known, ["id1", "id2"]).groupBy("key", "low", "high").agg(F.collect_list(
-        F.struct("first", "id1", "id2", F.split("line", "").alias("chars"))).alias("lines"))
+        F.struct("first", "id1", "id2", "line")).alias("lines"))
     late = F.filter("lines", lambda line: F.exists("lines", lambda earlier: (earlier["first"] < line["first"])
-                                                   & within_edits(earlier["chars"], line["chars"], edits)))
+                                                   & (F.levenshtein(earlier["line"], line["line"], edits) >= 0)))
     return cells.select(F.explode(late).alias("late")).select("late.id1", "late.id2").distinct()
 
 
