@@ -16,6 +16,8 @@ from wxlake.llm.tables import broadcast_if_small, stored, text_key
 
 MIN_CHARS = 20
 BLOCK_LINES = 128
+# An edit changes the counts of at most two characters by one; lines whose counts of these differ by more are not measured.
+COUNTED = "etaoinsrhdlu "
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -68,11 +70,17 @@ def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame
     own, other = F.pmod("id2", "blocks").cast("int"), F.col("other")
     dealt = (members.join(blocks, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("key", "id1", "id2", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    cells = dealt.join(known, ["id1", "id2"]).groupBy("key", "low", "high").agg(F.collect_list(
-        F.struct("first", "id1", "id2", "line")).alias("lines"))
-    late = F.filter("lines", lambda line: F.exists("lines", lambda earlier: (earlier["first"] < line["first"])
-                                                   & (F.levenshtein(earlier["line"], line["line"], edits) >= 0)))
-    return cells.select(F.explode(late).alias("late")).select("late.id1", "late.id2").distinct()
+    counts = {f"n{i}": F.length("line") - F.length(F.translate("line", c, "")) for i, c in enumerate(COUNTED)}
+    cells = stored(spark, dealt.join(known.withColumns(counts), ["id1", "id2"]), "segment-cells")
+    # Comparing costs far more than its few bytes suggest, so the cells keep as many tasks as the session shuffles into.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(tasks, "key", "low", "high")
+    earlier = cells.select(*[F.col(c).alias(f"model_{c}") for c in ("key", "low", "high")], F.col("first").alias("before"), F.col("line").alias("model"),
+                           *[F.col(n).alias(f"model_{n}") for n in counts])
+    apart = sum((F.abs(F.col(n) - F.col(f"model_{n}")) for n in counts), F.lit(0))
+    similar = (apart <= 2 * edits) & (F.col("before") < F.col("first")) & (F.levenshtein("model", "line", edits) >= 0)
+    same_cell = [F.col(c) == F.col(f"model_{c}") for c in ("key", "low", "high")]
+    return cells.join(earlier, [*same_cell, similar], "left_semi").select("id1", "id2").distinct()
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
