@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import bytebpe, contamination, linededup, simhash, tokenfiles, toxicity, urlfilter, vectors
+from wxlake.llm import bytebpe, contamination, linededup, pitmanyor, simhash, tokenfiles, toxicity, urlfilter, vectors
 from wxlake.llm.tables import crc_remainder
 
 URL_RULES = [urlfilter.Rule("net", "/", "block"), urlfilter.Rule("example.net", "/en/", "allow"),
@@ -62,6 +62,11 @@ def token_file_index(spark: SparkSession, root: str, tokenizers: str | None = No
     return tokenfiles.write_and_read(spark, _table(spark, root, "documents"), definition, size, end_id=1)
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document by a model learnt from the documents outside the held-out seventh."""
+    return pitmanyor.score_texts(spark, _table(spark, root, "documents"), crc_remainder(F.col("doc_id"), 7) == 2)
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every page's URL by host and path rules, the rest by unwanted host names."""
     return urlfilter.judge_urls(_table(spark, root, "pages"), URL_RULES)
