@@ -24,7 +24,7 @@ def test_isd_line(spark):
     r = rows[0]
     assert r.time == dt.datetime(2024, 1, 15, 12)
     assert (r.temp, r.pres, r.wdir, r.wspd, r.cldc, r.prcp) == (5.0, 1013.2, 270.0, 18.0, 4.0, None)
-    assert round(r.rhum, 1) == 60.6
+    assert r.rhum == 61
 
 
 def test_metar_report(spark):
@@ -119,3 +119,28 @@ def test_decimal_results_have_storage_types(spark):
     assert r.tavg == Decimal("1.3") and r.rhum == 11
     assert dict(conform(df, TABLES["daily_national"]).dtypes)["tavg"] == "decimal(4,1)"
 
+
+
+def test_corrected_file_wins_even_with_lower_values(spark):
+    """A Canadian daily file lands again with a lower maximum; the correction is kept, gaps in it are not."""
+    import datetime as dt
+
+    from wxlake.plans.ingest_files import ingest_eccc_daily
+
+    header = ",".join(["x", "x", "x", "x", "Date", "Max Temp (°C)", "Min Temp (°C)"])
+    rows = []
+    for path, day, tmax, tmin in (("d/71508/a.csv", 1, "30.0", "5.0"), ("d/71508/b.csv", 2, "10.0", "")):
+        rows += [(path, 1, dt.datetime(2024, 1, day), header),
+                 (path, 2, dt.datetime(2024, 1, day), f",,,,2023-07-01,{tmax},{tmin}")]
+    lines = spark.createDataFrame(rows, "path string, line_no int, landed_at timestamp_ntz, line string")
+    (row,) = ingest_eccc_daily(spark, lines).collect()
+    assert float(row.tmax) == 10.0 and float(row.tmin) == 5.0
+
+
+def test_humidity_at_saturation_is_100(spark):
+    from pyspark.sql import functions as F
+
+    from wxlake.functions.convert import relative_humidity
+
+    t = spark.range(1001).select((F.col("id") / 10 - 50).alias("t"))
+    assert t.where(relative_humidity("t", "t") != 100.0).count() == 0

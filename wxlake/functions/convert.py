@@ -31,7 +31,7 @@ def relative_humidity(temp, dwpt) -> Column:
     """Relative humidity in % from temperature and dew point (unrounded double)."""
     t = _col(temp).cast("double")
     td = _col(dwpt).cast("double")
-    return F.lit(100.0) * F.exp(_magnus(td)) / F.exp(_magnus(t))
+    return F.lit(100.0) * F.exp(_magnus(td) - _magnus(t))
 
 
 def dew_point(temp, rhum) -> Column:

@@ -9,7 +9,7 @@ SQL_FUNCTIONS = {
     "wx_celsius": ("k DOUBLE", "k - 273.15"),
     "wx_kmh": ("ms DOUBLE", "ms * 3.6"),
     "wx_relative_humidity": ("t DOUBLE, td DOUBLE",
-                             "100.0 * exp(17.625 * td / (243.04 + td)) / exp(17.625 * t / (243.04 + t))"),
+                             "100.0 * exp(17.625 * td / (243.04 + td) - 17.625 * t / (243.04 + t))"),
     "wx_dew_point": ("t DOUBLE, rh DOUBLE",
                      "CASE WHEN rh > 0 THEN round(243.04 * (ln(rh / 100.0) + 17.625 * t / (243.04 + t)) / "
                      "(17.625 - (ln(rh / 100.0) + 17.625 * t / (243.04 + t))), 1) END"),

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from wxlake.functions.convert import sea_level_pressure
 from wxlake.model import SCHEMAS, TABLES
-from wxlake.operators.fusion import upsert
+from wxlake.operators.fusion import latest_per_key, upsert
 from wxlake.operators.quality import conform
 from wxlake.plans.common import as_datetime, ts_lit
 from wxlake.plans.ingest import merge_into
 from wxlake.session import join_dimension
 from wxlake.sources.feeds.climat import climat_monthly_values, climat_normals_values
-from wxlake.sources.feeds.common import resolve_station, tenth_even
+from wxlake.sources.feeds.common import latest_values, resolve_station, tenth_even
 from wxlake.sources.feeds.eccc import eccc_daily_values, eccc_hourly_values
 from wxlake.sources.feeds.mosmix import MAX_ISSUE_AGE_SECONDS, mosmix_steps
 from wxlake.sources.feeds.national import dwd_hourly_rows, dwd_hourly_values, dwd_solar_values
@@ -33,8 +33,6 @@ def _stored(spark: SparkSession, table: str, stored: DataFrame | None) -> DataFr
     return stored if stored is not None else spark.createDataFrame([], SCHEMAS[table])
 
 
-
-
 def ingest_national_hourly(spark: SparkSession, lines: DataFrame, stations: DataFrame,
                            stored: DataFrame | None = None) -> DataFrame:
     """National hourly product files (one per parameter) into hourly_national."""
@@ -45,7 +43,7 @@ def ingest_national_hourly(spark: SparkSession, lines: DataFrame, stations: Data
 def patch_daily_solar(spark: SparkSession, lines: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
     """daily_national with srad patched from daily solar files; every other column stays as stored."""
     v = resolve_station(dwd_solar_values(lines), stations, "national_id", "national_id", country="DE")
-    v = v.groupBy("station", "date").agg(F.max("srad").alias("srad"))
+    v = latest_values(v, ["station", "date"], ["srad"])
     spec = TABLES["daily_national"]
     clean = conform(v, spec).filter(F.col("srad").isNotNull())
     return upsert(stored, clean, list(spec.keys), list(spec.measures), columns=["srad"])
@@ -53,8 +51,7 @@ def patch_daily_solar(spark: SparkSession, lines: DataFrame, stations: DataFrame
 
 def ingest_poi(spark: SparkSession, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Current-observation CSV files into hourly_synop."""
-    rows = poi_rows(lines).groupBy("station", "time").agg(
-        *[F.max(c).alias(c) for c in TABLES["hourly_synop"].measures])
+    rows = latest_values(poi_rows(lines), ["station", "time"], TABLES["hourly_synop"].measures)
     return merge_into(_stored(spark, "hourly_synop", stored), "hourly_synop", rows)
 
 
@@ -62,7 +59,6 @@ def ingest_climat_monthly(spark: SparkSession, lines: DataFrame, stations: DataF
                           stored: DataFrame | None = None) -> DataFrame:
     """CLIMAT monthly matrices into monthly_global (WMO id to the lowest station id)."""
     v = resolve_station(climat_monthly_values(lines), stations, "wmo", "wmo").drop("wmo")
-    v = v.groupBy("station", "year", "month").agg(*[F.max(c).alias(c) for c in TABLES["monthly_global"].measures])
     return merge_into(_stored(spark, "monthly_global", stored), "monthly_global", v)
 
 
@@ -70,7 +66,6 @@ def ingest_climat_normals(spark: SparkSession, lines: DataFrame, stations: DataF
                           stored: DataFrame | None = None, start: int = 1961, end: int = 1990) -> DataFrame:
     """Official normals matrices into normals_global for the period ``start``-``end``."""
     v = resolve_station(climat_normals_values(lines), stations, "wmo", "wmo").drop("wmo")
-    v = v.groupBy("station", "month").agg(*[F.max(c).alias(c) for c in TABLES["normals_global"].measures])
     v = v.withColumn("start", F.lit(start)).withColumn("end", F.lit(end))
     return merge_into(_stored(spark, "normals_global", stored), "normals_global", v)
 
@@ -82,29 +77,28 @@ def ingest_eccc_hourly(spark: SparkSession, lines: DataFrame, stations: DataFram
     alt = stations.select(F.col("id").alias("station"), "altitude")
     v = join_dimension(v, alt, "station", "left")
     v = v.withColumn("pres", tenth_even(sea_level_pressure("pres_station", "temp", "altitude")))
-    v = v.groupBy("station", "time").agg(*[F.max(c).alias(c) for c in
-                                           ("temp", "rhum", "prcp", "wdir", "wspd", "vsby", "pres")])
+    v = latest_values(v, ["station", "time"], ["temp", "rhum", "prcp", "wdir", "wspd", "vsby", "pres"])
     return merge_into(_stored(spark, "hourly_national", stored), "hourly_national", v)
 
 
 def ingest_eccc_daily(spark: SparkSession, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Canadian daily CSV into daily_national."""
-    v = eccc_daily_values(lines).groupBy("station", "date").agg(
-        *[F.max(c).alias(c) for c in ("tmax", "tmin", "tavg", "prcp", "snow", "wpgt")])
+    v = latest_values(eccc_daily_values(lines), ["station", "date"], ["tmax", "tmin", "tavg", "prcp", "snow", "wpgt"])
     return merge_into(_stored(spark, "daily_national", stored), "daily_national", v)
 
 
 def ingest_nws(spark: SparkSession, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Latest-observation documents into hourly_national."""
-    v = nws_rows(lines).groupBy("station", "time").agg(
-        *[F.max(c).alias(c) for c in ("temp", "rhum", "wdir", "wspd", "pres")])
+    v = latest_values(nws_rows(lines), ["station", "time"], ["temp", "rhum", "wdir", "wspd", "pres"])
     return merge_into(_stored(spark, "hourly_national", stored), "hourly_national", v)
 
 
 def ingest_zamg(spark: SparkSession, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The Austrian all-stations CSV into hourly_synop."""
-    v = zamg_rows(lines).groupBy("station", "time").agg(
-        *[F.max(c).alias(c) for c in ("temp", "rhum", "wdir", "wspd", "wpgt", "prcp", "pres", "tsun")])
+    """The Austrian all-stations CSV into hourly_synop.
+
+    When clocks go back two hours share a local time: the row that arrived last is kept whole.
+    """
+    v = latest_per_key(zamg_rows(lines), ["station", "time"], [F.col("arrival").desc()]).drop("arrival")
     return merge_into(_stored(spark, "hourly_synop", stored), "hourly_synop", v)
 
 

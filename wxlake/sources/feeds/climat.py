@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxlake.sources.feeds.common import arrival
 from wxlake.sources.feeds.delimited import column, number, with_header
 
 # Month column names, January to December.
@@ -22,15 +23,16 @@ def months_to_rows(rows: DataFrame, ids: list[str]) -> DataFrame:
     """Twelve month columns to (month, value) rows; empty cells stay as NULL values."""
     cells = F.array(*[F.struct(F.lit(i + 1).alias("month"), number(column(m)).alias("value"))
                       for i, m in enumerate(MONTHS)])
-    return rows.select(*ids, parameter_from_path().alias("parameter"), F.explode(cells).alias("c")) \
-        .select(*ids, "parameter", "c.month", "c.value")
+    return rows.select(*ids, parameter_from_path().alias("parameter"), arrival(), F.explode(cells).alias("c")) \
+        .select(*ids, "parameter", "arrival", "c.month", "c.value")
 
 
 def _aligned_on_prcp(long: DataFrame, keys: list[str]) -> DataFrame:
     """Parameters as columns, left-joined onto precipitation: keys without a prcp cell are lost."""
     wide = long.groupBy(*keys).agg(
         F.max(F.when(F.col("parameter") == "prcp", F.lit(True))).alias("has_prcp"),
-        *[F.max(F.when(F.col("parameter") == p, F.col("value"))).alias(p) for p in PARAMETERS])
+        *[F.max_by("value", F.when((F.col("parameter") == p) & F.col("value").isNotNull(), F.col("arrival"))).alias(p)
+          for p in PARAMETERS])
     return wide.filter(F.col("has_prcp")).drop("has_prcp").withColumn("tsun", F.col("tsun") * 60)
 
 

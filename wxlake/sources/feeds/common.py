@@ -29,8 +29,8 @@ def resolve_station(df: DataFrame, stations: DataFrame, id_col: str, station_col
 
 
 def arrival_order() -> list[Column]:
-    """Latest arrival first: landed time, then position in the file, then file path."""
-    return [F.col("landed_at").desc(), F.col("line_no").desc(), F.col("path").desc()]
+    """Latest arrival first: landed time, then file path, then position in the file."""
+    return [F.col("landed_at").desc(), F.col("path").desc(), F.col("line_no").desc()]
 
 
 def latest_arrival(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -38,6 +38,16 @@ def latest_arrival(df: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(df, keys, arrival_order())
 
 
+def arrival() -> Column:
+    """When and where a line arrived, as one value that grows with later arrivals."""
+    return F.struct("landed_at", "path", "line_no").alias("arrival")
+
+
+def latest_values(df: DataFrame, keys: list[str], measures) -> DataFrame:
+    """One row per key with each measure's latest non-NULL value by ``arrival``, so a corrected file wins."""
+    return df.groupBy(*keys).agg(*[F.max_by(m, F.when(F.col(m).isNotNull(), F.col("arrival"))).alias(m) for m in measures])
+
+
 def num(c: Column, missing=(-999.0, -9999.0)) -> Column:
     """Text to double; blanks, garbage and the missing-value sentinels become NULL."""
     v = F.trim(c).try_cast("double")
@@ -51,10 +61,6 @@ def tenth_even(c: Column) -> Column:
     return F.rint(c * F.lit(10.0)) / F.lit(10.0)
 
 
-def half_up(c: Column) -> Column:
-    return F.round(c, 0)
-
-
 ISO = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?(?:\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 
 

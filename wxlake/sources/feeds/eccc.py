@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxlake.sources.feeds.common import iso_utc, tenth_even
+from wxlake.sources.feeds.common import arrival, iso_utc, tenth_even
 from wxlake.sources.feeds.delimited import column, number, with_header
 
 
@@ -19,7 +19,7 @@ def eccc_hourly_values(lines: DataFrame) -> DataFrame:
     station pressure (kPa) is in hPa and still needs reduction to sea level."""
     rows = with_header(lines, ",", F.col("line_no") == 1)
     return rows.select(
-        station_from_path().alias("station"), iso_utc(F.col("fields")[4]).alias("time"),
+        station_from_path().alias("station"), iso_utc(F.col("fields")[4]).alias("time"), arrival(),
         tenth_even(number(column("Temp (°C)"))).alias("temp"),
         number(column("Rel Hum (%)")).alias("rhum"),
         tenth_even(number(column("Precip. Amount (mm)"))).alias("prcp"),
@@ -35,7 +35,7 @@ def eccc_daily_values(lines: DataFrame) -> DataFrame:
     rows = with_header(lines, ",", F.col("line_no") == 1)
     d = F.try_to_date(F.trim(F.col("fields")[4]), "yyyy-MM-dd")
     return rows.select(
-        station_from_path().alias("station"), d.alias("date"),
+        station_from_path().alias("station"), d.alias("date"), arrival(),
         tenth_even(number(column("Max Temp (°C)"))).alias("tmax"),
         tenth_even(number(column("Min Temp (°C)"))).alias("tmin"),
         tenth_even(number(column("Mean Temp (°C)"))).alias("tavg"),

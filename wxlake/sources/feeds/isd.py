@@ -36,6 +36,6 @@ def isd_lines(lines: DataFrame) -> DataFrame:
         tenth_even(_field(4) / 10.0 * 3.6).alias("wspd"),
         sky_cover(_field(5)).alias("cldc"),
         tenth_even(_field(6) / 10.0).alias("prcp"),
-        relative_humidity(temp, dwpt).alias("rhum"),
+        F.round(relative_humidity(temp, dwpt), 0).alias("rhum"),
         parts.alias("_name"))
     return out.filter(F.col("time").isNotNull() & (F.col("_name") != "")).drop("_name")

@@ -63,7 +63,7 @@ def metar_reports(lines: DataFrame) -> DataFrame:
         F.when(wdir != 0, wdir).alias("wdir"),
         F.when(wspd != 0, tenth_even(wspd)).alias("wspd"),
         tenth_even(pres).alias("pres"),
-        relative_humidity(temp, dwpt).alias("rhum"),
+        F.round(relative_humidity(temp, dwpt), 0).alias("rhum"),
         F.when(_g(7) != "", _g(7).cast("int")).alias("vsby"),
         condition_metar(first_wx).alias("coco"),
     ).filter(F.col("time").isNotNull())

@@ -47,7 +47,7 @@ def mosmix_steps(docs: DataFrame, issued_after: Column | None = None) -> DataFra
     return d.select(
         "station", iso_utc(F.col("step")).alias("time"),
         tenth_even(temp).alias("temp"),
-        relative_humidity(temp, dwpt).alias("rhum"),
+        F.round(relative_humidity(temp, dwpt), 0).alias("rhum"),
         F.lit(None).cast("double").alias("prcp"),
         tenth_even(at("PPPP") / 100.0).alias("pres"),
         F.floor(at("DD")).alias("wdir"),

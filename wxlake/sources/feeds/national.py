@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions.codes import condition_dwd
 from wxlake.functions.convert import irradiance
-from wxlake.sources.feeds.common import tenth_even
+from wxlake.sources.feeds.common import arrival, latest_values, tenth_even
 from wxlake.sources.feeds.delimited import column, number, with_header
 
 # Header name of each hourly parameter and the measure it feeds.
@@ -36,13 +36,13 @@ def dwd_hourly_values(lines: DataFrame) -> DataFrame:
                                   F.substring(t, 7, 2).try_cast("int"), F.substring(t, 9, 2).try_cast("int"),
                                   F.lit(0), F.lit(0))
     cols = [number(column(name)).alias(m) for name, m in HOURLY_PARAMETERS.items()]
-    return rows.select(national_id_from_name().alias("national_id"), ts.alias("time"), *cols) \
+    return rows.select(national_id_from_name().alias("national_id"), ts.alias("time"), arrival(), *cols) \
         .filter(F.col("time").isNotNull())
 
 
 def dwd_hourly_rows(values: DataFrame) -> DataFrame:
     """Align parameter files per station and hour and convert units (needs ``station``)."""
-    g = values.groupBy("station", "time").agg(*[F.max(m).alias(m) for m in HOURLY_PARAMETERS.values()])
+    g = latest_values(values, ["station", "time"], HOURLY_PARAMETERS.values())
     return g.select(
         "station", "time",
         tenth_even(F.col("temp")).alias("temp"), tenth_even(F.col("prcp")).alias("prcp"),
@@ -56,5 +56,5 @@ def dwd_solar_values(lines: DataFrame) -> DataFrame:
     rows = with_header(lines, ";", _header_line())
     d = F.try_to_date(column("MESS_DATUM"), "yyyyMMdd")
     fg = number(column("FG_STRAHL"))
-    return rows.select(national_id_from_name().alias("national_id"), d.alias("date"),
+    return rows.select(national_id_from_name().alias("national_id"), d.alias("date"), arrival(),
                        irradiance(fg / 24.0).alias("srad")).filter(F.col("date").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions.codes import condition_poi
 from wxlake.functions.convert import oktas
-from wxlake.sources.feeds.common import tenth_even
+from wxlake.sources.feeds.common import arrival, tenth_even
 from wxlake.sources.feeds.delimited import column, number, with_header
 
 # Column header names of the current-observation files.
@@ -35,7 +35,7 @@ def poi_rows(lines: DataFrame) -> DataFrame:
                                   F.substring(hm, 1, 2).try_cast("int"), F.substring(hm, 4, 2).try_cast("int"), F.lit(0))
     station = F.regexp_extract(F.col("path"), r"([^/]+)-BEOB\.csv$", 1)
     return rows.select(
-        station.alias("station"), ts.alias("time"),
+        station.alias("station"), ts.alias("time"), arrival(),
         tenth_even(val("temp")).alias("temp"), val("rhum").alias("rhum"), tenth_even(val("prcp")).alias("prcp"),
         (val("snow") * 10).alias("snow"), tenth_even(val("wspd")).alias("wspd"), tenth_even(val("wpgt")).alias("wpgt"),
         val("wdir").alias("wdir"), tenth_even(val("pres")).alias("pres"), val("tsun").alias("tsun"),

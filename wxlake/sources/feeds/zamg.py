@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.functions.timefn import to_utc
-from wxlake.sources.feeds.common import tenth_even
+from wxlake.sources.feeds.common import arrival, tenth_even
 from wxlake.sources.feeds.delimited import column, number, with_header
 
 LOCAL_ZONE = "Europe/Vienna"
@@ -28,7 +28,7 @@ def zamg_rows(lines: DataFrame) -> DataFrame:
                                      F.substring(d, 1, 2).try_cast("int"), F.substring(hm, 1, 2).try_cast("int"),
                                      F.substring(hm, 4, 2).try_cast("int"), F.lit(0))
     return rows.select(
-        F.trim(F.col("fields")[0]).alias("station"), to_utc(local, F.lit(LOCAL_ZONE)).alias("time"),
+        arrival(), F.trim(F.col("fields")[0]).alias("station"), to_utc(local, F.lit(LOCAL_ZONE)).alias("time"),
         tenth_even(val("temp")).alias("temp"), val("rhum").alias("rhum"), val("wdir").alias("wdir"),
         tenth_even(val("wspd")).alias("wspd"), tenth_even(val("wpgt")).alias("wpgt"),
         tenth_even(val("prcp")).alias("prcp"), tenth_even(val("pres")).alias("pres"),
