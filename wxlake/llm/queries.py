@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import bytebpe, contamination, linededup, pitmanyor, simhash, tokenfiles, toxicity, urlfilter, vectors
+from wxlake.llm import bytebpe, contamination, linededup, pitmanyor, repeats, simhash, tokenfiles, toxicity, urlfilter, vectors
 from wxlake.llm.tables import crc_remainder
 
 URL_RULES = [urlfilter.Rule("net", "/", "block"), urlfilter.Rule("example.net", "/en/", "allow"),
@@ -72,6 +72,12 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return urlfilter.judge_urls(_table(spark, root, "pages"), URL_RULES)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the bytes of 100-byte strings that started earlier in the corpus."""
+    found = repeats.without_repeats(spark, _table(spark, root, "documents"), 100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled documents outside the held-out quarter."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
