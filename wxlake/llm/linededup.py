@@ -55,8 +55,8 @@ def segment_keys(line: Column, chars: Column, edits: int) -> Column:
 def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     """(id1, id2) of the distinct lines that have an earlier line within ``edits`` edits."""
     measured = lines.select("id1", "id2", "line", F.length("line").alias("chars"))
-    filed = (measured.withColumn("keys", segment_keys(F.col("line"), F.col("chars"), edits))
-             .select("id1", "id2", F.explode("keys").alias("at")).select("id1", "id2", "at.*"))
+    filed = measured.select("id1", "id2", F.explode(segment_keys(F.col("line"), F.col("chars"), edits)).alias("at")).select(
+        "id1", "id2", "at.*")
     # A key matters if a line filed under it meets another one; equal lines have equal ids.
     meeting = filed.groupBy("key").agg(F.min("id1").alias("low"), F.max("id1").alias("high"), F.max("own").alias("own"))
     meeting = stored(spark, meeting.where("own and low <> high").select("key"), "meeting-segments")
