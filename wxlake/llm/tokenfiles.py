@@ -34,6 +34,8 @@ def id_width(vocabulary_size: int) -> int:
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """``ids`` as consecutive little-endian fields of ``width`` bits."""
+    if width in (8, 16, 32):
+        return np.asarray(ids).astype(f"<u{width // 8}").tobytes()
     bits = np.unpackbits(np.ascontiguousarray(ids, dtype="<u4").view(np.uint8).reshape(-1, 4), axis=1,
                          bitorder="little", count=width)
     return np.packbits(bits, bitorder="little").tobytes()
@@ -42,6 +44,8 @@ def pack(ids: np.ndarray, width: int) -> bytes:
 def unpack(packed: bytes, width: int, start: int = 0, end: int | None = None) -> np.ndarray:
     """Ids ``start`` to ``end`` of a packed block, read without touching the ids before them."""
     end = len(packed) * 8 // width if end is None else end
+    if width in (8, 16, 32):
+        return np.frombuffer(packed, f"<u{width // 8}", end - start, start * width // 8).astype("<u4")
     first = start * width // 8
     data = np.frombuffer(packed, np.uint8, -(-end * width // 8) - first, first)
     skip = start * width - first * 8
