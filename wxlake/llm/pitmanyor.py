@@ -11,6 +11,7 @@ has a fixed alphabet, so its size is bounded whatever the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -121,7 +122,7 @@ def _encoded_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
                 seen = [x for x, h in zip(lines, held) if not h]
                 counts = np.bincount(np.concatenate(seen), minlength=len(vocabulary)) if seen else np.zeros(len(vocabulary), int)
                 yield pa.RecordBatch.from_pylist([{"doc_ids": ids, "held": held, "words": list(vocabulary), "counts": counts.tolist(),
-                                                   "sizes": [len(x) for x in lines], "tokens": np.concatenate(lines).tobytes()}],
+                                                   "sizes": [len(x) for x in lines], "tokens": compress(np.concatenate(lines).tobytes(), 1)}],
                                                  schema=pa.schema([("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())),
                                                                    ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64())),
                                                                    ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary())]))
@@ -181,7 +182,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, discount
         for batch in batches:
             for i in range(len(batch)):
                 sizes, *values = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("sizes", "known", "base", "model"))
-                tokens = np.frombuffer(batch.column("tokens")[i].as_py(), "<u4")
+                tokens = np.frombuffer(decompress(batch.column("tokens")[i].as_py()), "<u4")
                 starts = np.cumsum(sizes) - sizes
                 sums = [np.add.reduceat(v[tokens].astype(np.float64), starts) for v in values]
                 yield pa.RecordBatch.from_arrays(
