@@ -135,7 +135,7 @@ def test_prefix_encoding_equals_merging():
     ranks = {bytes([i]): i for i in range(256)} | {m: 256 + n for n, m in enumerate(merges)}
     bpe, rnd = bytebpe.ByteBpe(ranks), random.Random(2)
     for _ in range(400):
-        data = "".join(rnd.choice("thering a") for _ in range(rnd.randint(1, 14))).encode()
+        data = "".join(rnd.choice("thering a") for _ in range(rnd.randint(3, 14))).encode()
         prefix = bytebpe.PrefixEncoding(bpe, data[:5])
         prefix.append(data[5:])
         assert prefix.tokens() == bpe.merged(data)

@@ -9,6 +9,7 @@ from wxlake.llm import urlfilter, vectors
 def test_recall_and_ties(spark):
     rnd = np.random.default_rng(2)
     points = rnd.normal(size=(3000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
     points[100:160] = points[100]
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)] + [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (None, [1.0] * 16)]
     found = vectors.nearest_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 20 == 0, 10)
