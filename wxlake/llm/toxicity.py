@@ -167,9 +167,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = 1500,
     of them does.  Rows without text, doc_id or label take no part.
     """
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    rows = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars)).join(marks, "doc_id")
-    found = [r for wanted in (0, 1) for r in rows.where(F.col("_toxic") == wanted)
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_class).collect()]
+    usable = docs.where(F.length("text").between(1, max_chars))
+    ids = usable.select("doc_id").join(marks, "doc_id").distinct()
+    chosen = [r for wanted in (0, 1) for r in ids.where(F.col("_toxic") == wanted)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).collect()]
+    # At most 2 * per_class ids, so only the chosen texts leave the executors: the smallest one of each id.
+    picked = docs.sparkSession.createDataFrame(chosen, ids.schema)
+    found = (usable.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+             .groupBy("doc_id", "_toxic").agg(F.min("text").alias("text")).orderBy("doc_id").collect())
     share = marks.agg(F.avg(F.col("_toxic").cast("double"))).first()[0]
     return [r["text"] for r in found], np.array([r["_toxic"] for r in found], dtype=int), share
 
