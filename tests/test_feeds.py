@@ -36,7 +36,7 @@ def test_metar_report(spark):
     rows = {r.time: r for r in metar_reports(df).collect()}
     a = rows[dt.datetime(2024, 1, 15, 12, 20)]
     assert (float(a.temp), a.wdir, a.wspd, a.vsby, a.pres, a.coco) == (5.0, 270, 18.5, 4000, 1013.0, 5)
-    assert round(a.rhum, 1) == 60.6
+    assert a.rhum == 61
     b = rows[dt.datetime(2024, 1, 15, 12, 50)]
     assert b.wdir is None and b.wspd is None
     c = rows[dt.datetime(2023, 12, 31, 12, 50)]
