@@ -1,8 +1,10 @@
 """Text operators against brute force, on small invented rows that include NULLs, repeats and ties."""
 
 import base64
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -201,16 +203,36 @@ def test_misspelt_insults_are_recognised(spark):
     assert got[1] > 0.5 > got[2] and got[5] > 0.5 and got[3] == got[4] == pytest.approx(0.1, abs=0.01)
 
 
-def test_language_model(spark):
-    rows = [(i, t) for i, t in texts(10) if i is not None]
+def test_language_model_scores(spark):
+    """Frequencies equal a plain count; invented texts whose words follow an order score better than by frequencies."""
+    rnd = random.Random(4)
+    ordered = [" ".join(WORDS[(start + 3 * i) % 25] for i in range(30)) for start in (rnd.randrange(25) for _ in range(80))]
+    rows = [(i, t) for i, t in [*texts(10), *enumerate(ordered, 300), (500, "Unseen words")] if i is not None]
     got = pitmanyor.score_texts(spark, frame(spark, rows), F.col("doc_id") % 4 == 0).collect()
-    train = [w for i, t in rows if i % 4 for w in [*(t or "").lower().encode().split(), b""]]
-    for r in got:
-        assert r.train_tokens == len(train) and r.score < 0 and r.n_known <= r.n_tokens
-    # The spellings of all words of up to two letters have at most probability one, and each context sums to one.
-    cells = np.arange(pitmanyor.SIZE ** 4)[::977]
-    table = pitmanyor.fit_spelling(cells, np.ones(len(cells), int)).reshape(-1, pitmanyor.SIZE)
-    assert np.allclose(table.sum(axis=1), 1)
+    tokens = {(i, t): [*(t or "").lower().encode().split(), b""] for i, t in rows}
+    count = Counter(w for row in rows if row[0] % 4 for w in tokens[row])
+    size = sum(count.values())
+    want = [(i, i % 4 == 0, len(words), sum(w in count for w in words), size,
+             round(sum(math.log10((count[w] + 1) / (size + len(count) + 1)) for w in words), 6)) for (i, _), words in
+            ((row, tokens[row]) for row in rows)]
+    assert sorted((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == sorted(want)
+    held = [r for r in got if r.held_out and 300 <= r.doc_id < 500]
+    assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
+    assert all(r.score < 0 for r in got)
+
+
+def test_word_probabilities_after_each_context_sum_to_one():
+    word, context = (x.ravel() for x in np.indices((30, 5)))
+    n = np.random.default_rng(2).poisson(2.0, len(word))
+    n[word == 29] = 0  # the unknown word
+    known, model = n > 0, pitmanyor.Model(0.75, 1.0)
+    for _ in range(4):
+        *_, (tables, customers, parent) = pitmanyor.seatings(model, word[known], context[known], n[known], 7)
+        totals = pitmanyor.Totals(np.append(np.bincount(context, n), customers.sum()),
+                                  np.append(np.bincount(context[known], tables), parent.sum()))
+        model = pitmanyor.Model(0.75, 1.0, (*model.history, totals))
+    chance = pitmanyor.predictive(model, word, context, n, 7, burn_in=2)
+    assert chance.min() > 0 and np.allclose(np.bincount(context, chance), 1)
 
 
 def test_empty_tables(spark):

@@ -1,66 +1,65 @@
-"""A hierarchical Pitman-Yor language model of words and their spelling.
-
-Words are customers of one restaurant whose new tables are filled by a spelling
-model; the spelling model is a tree of restaurants, one for each context of up
-to three letters, that share the restaurant of the shorter context as parent.
-Seatings are drawn by Gibbs sampling and the predictive probabilities of several
-seatings are averaged.  Every training word is counted; the tree of spellings
-has a fixed alphabet, so its size is bounded whatever the corpus.
+"""A hierarchical Pitman-Yor language model of words after words.
+
+Every word is a customer of the restaurant of its context, the word before it;
+the tables opened there are the customers of one parent restaurant that all
+contexts share, whose new tables are filled evenly from the vocabulary and one
+unknown word.  Seatings are drawn by Gibbs sampling and the predictive
+probabilities of several seatings are averaged.
+
+A context is known by CONTEXTS hash values, so rare words share restaurants with
+others.  Everything about one word sits in one bucket of words, and all that
+buckets must know of each other are the totals of each restaurant: a sweep reads
+the buckets where they lie and gathers CONTEXTS + 1 pairs of numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from wxlake.llm.tables import groups, stored
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-END = b""  # closes every text; no word is empty
-ORDER = 3
+END = b""  # closes every text, and is the context of the next one's first word; no word is empty
+CONTEXTS = 1 << 16
+BLOCK_CHARS = 32_000_000
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: letters by themselves, digits, other ASCII, and UTF-8 bytes by their upper bits; 0 ends a word."""
-    out = np.full(256, 28)
-    out[97:123] = np.arange(1, 27)
-    out[48:58] = 27
-    out[128:192] = 30 + np.arange(64) // 8
-    out[192:] = 38
-    out[0xC3] = 29
-    return out
+@dataclass(frozen=True)
+class Totals:
+    """Customers and tables of each context's restaurant and, last, of the parent."""
 
+    customers: np.ndarray
+    tables: np.ndarray
 
-CLASS = _classes()
-SIZE = 39
-SHARE = np.bincount(CLASS, minlength=SIZE).clip(1)
 
+@dataclass(frozen=True)
+class Model:
+    """Parameters of all restaurants, and their totals in each seating so far."""
 
-def spellings(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word number, cell, log10 share) per letter of the words and their ends.
+    discount: float
+    concentration: float
+    history: tuple[Totals, ...] = ()
 
-    ``cell`` numbers the three letters before and the letter itself in base SIZE;
-    the share is that of one byte in its class.
-    """
-    data = np.frombuffer(b"".join(w + b"\0" for w in words), dtype=np.uint8)
-    sizes = np.array([len(w) + 1 for w in words])
-    ends = np.cumsum(sizes) - 1
-    letters = CLASS[data]
-    letters[ends] = 0
-    share = -np.log10(SHARE[letters])
-    share[ends] = 0
-    number = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(data)) - (ends - sizes + 1)[number]
-    cell = letters.astype(np.int64)
-    for back in range(1, ORDER + 1):
-        before = np.where(place >= back, np.roll(letters, back), 0)
-        cell += before * SIZE ** back
-    return number, cell, share
+    @property
+    def even_share(self) -> float:
+        """Chance of each word, or of the unknown one, at a new table of the parent."""
+        return 1 / (1 + int(self.history[0].tables[-1]))
+
+    def new_table(self, totals: Totals, restaurant: np.ndarray | int) -> np.ndarray:
+        return self.concentration + self.discount * totals.tables[restaurant]
+
+    def parent_share(self, customers: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
+        """Predictive probability of words in the parent restaurant."""
+        own = customers - self.discount * tables + self.new_table(totals, -1) * self.even_share
+        return own / (self.concentration + totals.customers[-1])
 
 
 def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -80,116 +79,192 @@ def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.r
     return tables
 
 
-def fit_spelling(cells: np.ndarray, counts: np.ndarray, sweeps: int = 12, burn_in: int = 4, discount: float = 0.5,
-                 concentration: float = 1.0, seed: int = 3) -> np.ndarray:
-    """Probability of each letter after each three: the mean over the seatings of the sweeps after ``burn_in``."""
+def seatings(model: Model, word: np.ndarray, context: np.ndarray, n: np.ndarray, seed: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(tables, parent's customers, parent's tables) of a bucket for each seating in turn.
+
+    The first has one table for each word of a context.  Every other is drawn given
+    the totals of the one before, so it comes out the same whenever it is repeated.
+    """
     rng = np.random.default_rng(seed)
-    shape = [(SIZE ** k, SIZE) for k in range(ORDER + 1)]
-    full = np.bincount(cells, counts, SIZE ** (ORDER + 1)).astype(np.int64)
-    parents = [np.full(s, 1 / SIZE) for s in shape]
-    tables = [np.zeros(s, np.int64) for s in shape]
-    mean = np.zeros(shape[-1])
-    for sweep in range(sweeps):
-        customers = [np.zeros(0)] * (ORDER + 1)
-        eaters = full.reshape(shape[ORDER])
-        for k in range(ORDER, -1, -1):  # the tables of a context are the customers of the shorter one
-            customers[k] = eaters
-            weight = (concentration + discount * tables[k].sum(1, keepdims=True)) * parents[k]
-            tables[k] = seat(eaters.ravel(), weight.ravel(), discount, rng).reshape(shape[k])
-            eaters = tables[k].reshape(SIZE, -1, SIZE).sum(0) if k else eaters
-        guess = np.full((1, SIZE), 1 / SIZE)
-        for k in range(ORDER + 1):
-            parents[k] = np.tile(guess, (SIZE if k else 1, 1)) if k else guess
-            total, taken = customers[k].sum(1, keepdims=True), tables[k].sum(1, keepdims=True)
-            guess = (np.maximum(customers[k] - discount * tables[k], 0)
-                     + (concentration + discount * taken) * parents[k]) / (concentration + total)
-        if sweep >= burn_in:
-            mean += guess / (sweeps - burn_in)
-    return mean.ravel()
+    tables = np.minimum(n, 1)
+    customers = np.bincount(word, tables).astype(np.int64)
+    parent = np.minimum(customers, 1)
+    yield tables, customers, parent
+    for totals in model.history:
+        share = model.parent_share(customers, parent, totals)
+        tables = seat(n, model.new_table(totals, context) * share[word], model.discount, rng)
+        customers = np.bincount(word, tables).astype(np.int64)
+        parent = seat(customers, np.full(len(customers), model.new_table(totals, -1) * model.even_share), model.discount, rng)
+        yield tables, customers, parent
 
 
 def _encoded_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Texts as numbers into the words of their block, with the number of times each word occurs in training texts."""
+    """Texts as numbers into the words of their block, which are given as hashes."""
+    schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
+                        ("words", pa.binary()), ("tokens", pa.binary())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, texts = 0, batch.column(2).to_pylist()
-            for part in groups(texts, 8_000_000):
-                ids, held = batch.column(0).slice(at, len(part)).to_pylist(), batch.column(1).slice(at, len(part)).to_pylist()
+            at = 0
+            for part in groups(batch.column(2).to_pylist(), BLOCK_CHARS):
+                ids, held = (batch.column(c).slice(at, len(part)).to_pylist() for c in (0, 1))
                 at += len(part)
-                vocabulary: dict[bytes, int] = {END: 0}
-                lines = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in (t or "").encode(
+                number: dict[bytes, int] = {END: 0}
+                texts = [np.array([number.setdefault(w, len(number)) for w in (t or "").encode(
                     "utf-8", "surrogatepass").translate(_LOWER).split()] + [0], dtype="<u4") for t in part]
-                seen = [x for x, h in zip(lines, held) if not h]
-                counts = np.bincount(np.concatenate(seen), minlength=len(vocabulary)) if seen else np.zeros(len(vocabulary), int)
-                yield pa.RecordBatch.from_pylist([{"doc_ids": ids, "held": held, "words": list(vocabulary), "counts": counts.tolist(),
-                                                   "sizes": [len(x) for x in lines], "tokens": compress(np.concatenate(lines).tobytes(), 1)}],
-                                                 schema=pa.schema([("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())),
-                                                                   ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64())),
-                                                                   ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary())]))
+                words = np.fromiter(map(xxh64_intdigest, number), "<u8", len(number))
+                yield pa.RecordBatch.from_pylist([{
+                    "doc_ids": ids, "held": held, "sizes": [len(t) for t in texts], "words": words.tobytes(),
+                    "tokens": compress(np.concatenate(texts).tobytes(), 1)}], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), held_out.alias("held"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_ids array<long>, held array<boolean>, words array<binary>, counts array<long>, sizes array<long>, tokens binary")
+        run, "doc_ids array<long>, held array<boolean>, sizes array<long>, words binary, tokens binary")
+
+
+def _block_pairs(words: bytes, tokens: bytes) -> tuple[np.ndarray, ...]:
+    """(hashes of a block's words in order, word and context of its distinct pairs, each token's word, each token's pair)."""
+    hashes, numbers = np.frombuffer(words, "<u8"), np.frombuffer(decompress(tokens), "<u4")
+    order = np.argsort(hashes)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    context = (hashes % CONTEXTS).astype(np.int64)
+    word = rank[numbers]
+    pairs, pair = np.unique(word * CONTEXTS + context[np.append(0, numbers[:-1])], return_inverse=True)
+    return hashes[order], pairs // CONTEXTS, pairs % CONTEXTS, word, pair
+
+
+def _dealt_pairs(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Each block's words, their contexts and training counts, cut into ``buckets`` ranges of word hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                hashes, word, context, _, pair = _block_pairs(row["words"], row["tokens"])
+                n = np.bincount(pair[np.repeat(~np.array(row["held"], bool), row["sizes"])], minlength=len(word))
+                each = np.bincount(word, minlength=len(hashes))
+                bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                ends = np.searchsorted(bucket, np.arange(buckets + 1))
+                cuts = np.searchsorted(word, ends)
+                for b in np.flatnonzero(np.diff(ends)).tolist():
+                    of_words, of_pairs = slice(ends[b], ends[b + 1]), slice(cuts[b], cuts[b + 1])
+                    values = (row["block"], b, hashes[of_words].tobytes(), each[of_words].astype("<u4").tobytes(),
+                              context[of_pairs].astype("<u2").tobytes(), n[of_pairs].astype("<u4").tobytes())
+                    yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], ["block", "bucket", "words", "each", "contexts", "n"])
+
+    return blocks.select("block", "held", "sizes", "words", "tokens").mapInArrow(
+        run, "block long, bucket long, words binary, each binary, contexts binary, n binary")
+
 
+def _merged(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """(word, context, training count) of a bucket's distinct pairs; the word of each row's words and the pair of each row's pairs."""
+    def column(name: str, kind: str) -> np.ndarray:
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
-def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, discount: float = 0.7,
-                concentration: float = 10.0, seatings: int = 8) -> DataFrame:
+    _, word = np.unique(column("words", "<u8"), return_inverse=True)
+    pairs, pair = np.unique(np.repeat(word, column("each", "<u4")) * CONTEXTS + column("contexts", "<u2"), return_inverse=True)
+    return pairs // CONTEXTS, pairs % CONTEXTS, np.bincount(pair, column("n", "<u4")).astype(np.int64), word, pair
+
+
+def _restaurants(dealt: DataFrame) -> DataFrame:
+    """One row per bucket with the pairs of all training texts."""
+    def run(table: pa.Table) -> pa.Table:
+        word, context, n, _, _ = _merged(table.sort_by("block"))
+        known = n > 0
+        _, each = np.unique(word[known], return_counts=True)
+        return pa.table({"bucket": table.column("bucket").slice(0, 1), "each": [each.astype("<u4").tobytes()],
+                         "contexts": [context[known].astype("<u2").tobytes()], "n": [n[known].astype("<i8").tobytes()]})
+
+    return dealt.groupBy("bucket").applyInArrow(run, "bucket long, each binary, contexts binary, n binary")
+
+
+def _next_totals(restaurants: DataFrame, model: Model) -> Totals:
+    """Seat everybody once more and add up all restaurants: at most CONTEXTS + 1 rows."""
+    shared = restaurants.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, CONTEXTS + 1), np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                each, context, n = (np.frombuffer(row[c], k) for c, k in (("each", "<u4"), ("contexts", "<u2"), ("n", "<i8")))
+                for tables, customers, parent in seatings(shared.value, np.repeat(np.arange(len(each)), each), context, n, row["bucket"]):
+                    pass
+                sums[0, :-1] += np.bincount(context, n, CONTEXTS).astype(np.int64)
+                sums[1, :-1] += np.bincount(context, tables, CONTEXTS).astype(np.int64)
+                sums[:, -1] += customers.sum(), parent.sum()
+        used = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0, used]), pa.array(sums[1, used])], ["at", "customers", "tables"])
+
+    found = restaurants.mapInArrow(run, "at long, customers long, tables long").groupBy("at").agg(
+        F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toPandas()
+    totals = np.zeros((2, CONTEXTS + 1), np.int64)
+    totals[:, found["at"].to_numpy(np.int64)] = found[["customers", "tables"]].to_numpy(np.int64).T
+    return Totals(*totals)
+
+
+def predictive(model: Model, word: np.ndarray, context: np.ndarray, n: np.ndarray, seed: int, burn_in: int) -> np.ndarray:
+    """Probability of each pair's word after its context, averaged over the seatings after ``burn_in``; ``n`` may be 0."""
+    known, words = n > 0, int(word.max(initial=-1)) + 1
+    names, numbered = np.unique(word[known], return_inverse=True)
+    total = np.zeros(len(n))
+    for k, (tables, customers, parent) in enumerate(seatings(model, numbered, context[known], n[known], seed)):
+        if burn_in <= k < len(model.history):
+            totals = model.history[k]
+            at_tables, (eaters, taken) = np.zeros(len(n)), np.zeros((2, words))
+            at_tables[known], eaters[names], taken[names] = tables, customers, parent
+            share = model.parent_share(eaters, taken, totals)[word]
+            total += (n - model.discount * at_tables + model.new_table(totals, context) * share) / (
+                model.concentration + totals.customers[context])
+        if k == len(model.history) - 1:
+            break
+    return total / (len(model.history) - burn_in)
+
+
+def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, discount: float = 0.75,
+                concentration: float = 1.0, sweeps: int = 3, burn_in: int = 2) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): log10 probability by the model and by smoothed word frequencies.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
     score.  The model learns from every row that is not ``held_out``.  Tokens are
     the words between blanks, A-Z lower-cased, and one end per text; a NULL text
-    has the end only.  Without training texts every word is new.
+    has the end only.  All words without training count as one unknown word, for
+    the model as for the frequencies; without training texts every word is that.
+    The seatings from ``burn_in`` (counted from the first, unsampled one) to
+    ``sweeps`` are averaged.  Words are told apart by 64-bit hashes.
     """
     blocks = stored(spark, _encoded_blocks(docs, held_out).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    used = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
-        "block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    words = stored(spark, used.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-
-    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(SIZE ** (ORDER + 1), np.int64)
-        for batch in batches:
-            sums += np.bincount(spellings(batch.column(0).to_pylist())[1], minlength=len(sums)) if len(batch) else 0
-        cells = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], ["cell", "n"])
+    # A few buckets for each task, so that tasks come out even.
+    dealt = _dealt_pairs(blocks, 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    restaurants = stored(spark, _restaurants(dealt), "restaurants")
+    model = Model(discount, concentration)
+    for _ in range(sweeps + 1):
+        model = Model(discount, concentration, (*model.history, _next_totals(restaurants, model)))
+    shared = spark.sparkContext.broadcast(model)
+    train_tokens, distinct = int(model.history[0].customers[:-1].sum()), int(model.history[0].tables[-1])
 
-    # At most SIZE ** 4 rows: one for each letter after each three.
-    spelt = words.where("n > 0").select("word").mapInArrow(letters, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    spelling = spark.sparkContext.broadcast(np.log10(fit_spelling(
-        spelt["cell"].to_numpy(np.int64), spelt["n"].to_numpy(np.int64))).astype(np.float32))
+    def rate(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        word, context, n, row_words, row_pairs = _merged(table)
+        chance = np.log10(predictive(shared.value, word, context, n, table.column("bucket")[0].as_py(), burn_in)).astype("<f4")[row_pairs]
+        seen = np.bincount(word, n).astype("<i8")[row_words]
+        ends = [np.cumsum([0, *(len(x) // size for x in table.column(c).to_pylist())]) for c, size in (("words", 8), ("contexts", 2))]
+        parts = [[v[a:b].tobytes() for a, b in zip(e, e[1:])] for v, e in zip((seen, chance), ends)]
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "seen": parts[0], "chance": parts[1]})
 
-    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(1)
-        for batch in batches:
-            number, cell, share = spellings(batch.column(0).to_pylist())
-            new = np.bincount(number, spelling.value[cell] + share, len(batch))
-            n = batch.column(1).to_numpy()
-            weight = (concentration + discount * distinct) * 10.0 ** new
-            tables = sum(seat(n, weight, discount, rng) for _ in range(seatings)) / seatings
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(new), pa.array(tables)], ["word", "n", "new", "tables"])
-
-    placed = stored(spark, words.mapInArrow(seated, "word binary, n long, new double, tables double"), "seated-words")
-    taken = placed.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    from_base = F.lit(np.log10((concentration + discount * taken) / (concentration + total)).item()) + F.col("new")
-    own = (F.col("n") - discount * F.col("tables")) / (concentration + total)
-    model = F.when(F.col("n") > 0, F.log10(own + F.pow(F.lit(10.0), from_base))).otherwise(from_base)
-    base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    rated = used.drop("n").join(placed, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct(
-        "place", (F.col("n") > 0).alias("known"), base.alias("base"), model.alias("model")))).alias("rated"))
-    rated = rated.select("block", *[F.col(f"rated.{c}").alias(c) for c in ("known", "base", "model")])
+    rated = dealt.groupBy("bucket").applyInArrow(rate, "block long, bucket long, seen binary, chance binary").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "seen", "chance"))).alias("rated"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                sizes, *values = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("sizes", "known", "base", "model"))
-                tokens = np.frombuffer(decompress(batch.column("tokens")[i].as_py()), "<u4")
-                starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(v[tokens].astype(np.float64), starts) for v in values]
+            for row in batch.to_pylist():
+                _, _, _, word, pair = _block_pairs(row["words"], row["tokens"])
+                seen = np.frombuffer(b"".join(r["seen"] for r in row["rated"]), "<i8")
+                chance = np.frombuffer(b"".join(r["chance"] for r in row["rated"]), "<f4").astype(float)
+                base = np.log10((seen + 1) / (train_tokens + distinct + 1))
+                starts = np.cumsum(row["sizes"]) - row["sizes"]
+                sums = [np.add.reduceat(v, starts) for v in ((seen > 0).astype(np.int64)[word], base[word], chance[pair])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_ids")[i].values, batch.column("held")[i].values, pa.array(sizes),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(row["sizes"], pa.int64()),
+                     *map(pa.array, sums)], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    return blocks.select("block", "doc_ids", "held", "sizes", "tokens").join(rated, "block").mapInArrow(
+    return blocks.select("block", "doc_ids", "held", "sizes", "words", "tokens").join(rated, "block").mapInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
