@@ -29,7 +29,7 @@ from wxlake.llm.tables import groups, stored
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 END = b""  # closes every text, and is the context of the next one's first word; no word is empty
 CONTEXTS = 1 << 16
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -98,6 +98,13 @@ def seatings(model: Model, word: np.ndarray, context: np.ndarray, n: np.ndarray,
         yield tables, customers, parent
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches, of which only one at a time is turned into Python objects."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _encoded_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """Texts as numbers into the words of their block, which are given as hashes."""
     schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
@@ -136,19 +143,18 @@ def _block_pairs(words: bytes, tokens: bytes) -> tuple[np.ndarray, ...]:
 def _dealt_pairs(blocks: DataFrame, buckets: int) -> DataFrame:
     """Each block's words, their contexts and training counts, cut into ``buckets`` ranges of word hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes, word, context, _, pair = _block_pairs(row["words"], row["tokens"])
-                n = np.bincount(pair[np.repeat(~np.array(row["held"], bool), row["sizes"])], minlength=len(word))
-                each = np.bincount(word, minlength=len(hashes))
-                bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-                ends = np.searchsorted(bucket, np.arange(buckets + 1))
-                cuts = np.searchsorted(word, ends)
-                for b in np.flatnonzero(np.diff(ends)).tolist():
-                    of_words, of_pairs = slice(ends[b], ends[b + 1]), slice(cuts[b], cuts[b + 1])
-                    values = (row["block"], b, hashes[of_words].tobytes(), each[of_words].astype("<u4").tobytes(),
-                              context[of_pairs].astype("<u2").tobytes(), n[of_pairs].astype("<u4").tobytes())
-                    yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], ["block", "bucket", "words", "each", "contexts", "n"])
+        for row in _rows(batches):
+            hashes, word, context, _, pair = _block_pairs(row["words"], row["tokens"])
+            n = np.bincount(pair[np.repeat(~np.array(row["held"], bool), row["sizes"])], minlength=len(word))
+            each = np.bincount(word, minlength=len(hashes))
+            bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            ends = np.searchsorted(bucket, np.arange(buckets + 1))
+            cuts = np.searchsorted(word, ends)
+            for b in np.flatnonzero(np.diff(ends)).tolist():
+                of_words, of_pairs = slice(ends[b], ends[b + 1]), slice(cuts[b], cuts[b + 1])
+                values = (row["block"], b, hashes[of_words].tobytes(), each[of_words].astype("<u4").tobytes(),
+                          context[of_pairs].astype("<u2").tobytes(), n[of_pairs].astype("<u4").tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], ["block", "bucket", "words", "each", "contexts", "n"])
 
     return blocks.select("block", "held", "sizes", "words", "tokens").mapInArrow(
         run, "block long, bucket long, words binary, each binary, contexts binary, n binary")
@@ -182,14 +188,13 @@ def _next_totals(restaurants: DataFrame, model: Model) -> Totals:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, CONTEXTS + 1), np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                each, context, n = (np.frombuffer(row[c], k) for c, k in (("each", "<u4"), ("contexts", "<u2"), ("n", "<i8")))
-                for tables, customers, parent in seatings(shared.value, np.repeat(np.arange(len(each)), each), context, n, row["bucket"]):
-                    pass
-                sums[0, :-1] += np.bincount(context, n, CONTEXTS).astype(np.int64)
-                sums[1, :-1] += np.bincount(context, tables, CONTEXTS).astype(np.int64)
-                sums[:, -1] += customers.sum(), parent.sum()
+        for row in _rows(batches):
+            each, context, n = (np.frombuffer(row[c], k) for c, k in (("each", "<u4"), ("contexts", "<u2"), ("n", "<i8")))
+            for tables, customers, parent in seatings(shared.value, np.repeat(np.arange(len(each)), each), context, n, row["bucket"]):
+                pass
+            sums[0, :-1] += np.bincount(context, n, CONTEXTS).astype(np.int64)
+            sums[1, :-1] += np.bincount(context, tables, CONTEXTS).astype(np.int64)
+            sums[:, -1] += customers.sum(), parent.sum()
         used = np.flatnonzero(sums[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0, used]), pa.array(sums[1, used])], ["at", "customers", "tables"])
 
@@ -253,17 +258,17 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, discount
         F.sort_array(F.collect_list(F.struct("bucket", "seen", "chance"))).alias("rated"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, _, _, word, pair = _block_pairs(row["words"], row["tokens"])
-                seen = np.frombuffer(b"".join(r["seen"] for r in row["rated"]), "<i8")
-                chance = np.frombuffer(b"".join(r["chance"] for r in row["rated"]), "<f4").astype(float)
-                base = np.log10((seen + 1) / (train_tokens + distinct + 1))
-                starts = np.cumsum(row["sizes"]) - row["sizes"]
-                sums = [np.add.reduceat(v, starts) for v in ((seen > 0).astype(np.int64)[word], base[word], chance[pair])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(row["sizes"], pa.int64()),
-                     *map(pa.array, sums)], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+        for row in _rows(batches):
+            _, _, _, word, pair = _block_pairs(row["words"], row["tokens"])
+            seen = np.frombuffer(b"".join(r["seen"] for r in row["rated"]), "<i8")
+            chance = np.frombuffer(b"".join(r["chance"] for r in row["rated"]), "<f4")
+            base = np.log10((seen + 1) / (train_tokens + distinct + 1))
+            starts = np.cumsum(row["sizes"]) - row["sizes"]
+            sums = [np.add.reduceat(v, starts, dtype=kind) for v, kind in (
+                ((seen > 0)[word], np.int64), (base[word], np.float64), (chance[pair], np.float64))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(row["sizes"], pa.int64()),
+                 *map(pa.array, sums)], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     return blocks.select("block", "doc_ids", "held", "sizes", "words", "tokens").join(rated, "block").mapInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
