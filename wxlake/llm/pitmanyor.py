@@ -98,6 +98,15 @@ def seatings(model: Model, word: np.ndarray, context: np.ndarray, n: np.ndarray,
         yield tables, customers, parent
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """``numbers``, compressed by the places of their bytes, of which the upper ones hardly vary."""
+    return compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of all batches, of which only one at a time is turned into Python objects."""
     for batch in batches:
@@ -122,7 +131,7 @@ def _encoded_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
                 words = np.fromiter(map(xxh64_intdigest, number), "<u8", len(number))
                 yield pa.RecordBatch.from_pylist([{
                     "doc_ids": ids, "held": held, "sizes": [len(t) for t in texts], "words": words.tobytes(),
-                    "tokens": compress(np.concatenate(texts).tobytes(), 1)}], schema=schema)
+                    "tokens": _packed(np.concatenate(texts))}], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), held_out.alias("held"), F.col("text").cast("string")).mapInArrow(
         run, "doc_ids array<long>, held array<boolean>, sizes array<long>, words binary, tokens binary")
@@ -130,7 +139,7 @@ def _encoded_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
 
 def _block_pairs(words: bytes, tokens: bytes) -> tuple[np.ndarray, ...]:
     """(hashes of a block's words in order, word and context of its distinct pairs, each token's word, each token's pair)."""
-    hashes, numbers = np.frombuffer(words, "<u8"), np.frombuffer(decompress(tokens), "<u4")
+    hashes, numbers = np.frombuffer(words, "<u8"), _unpacked(tokens)
     order = np.argsort(hashes)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
@@ -153,7 +162,7 @@ def _dealt_pairs(blocks: DataFrame, buckets: int) -> DataFrame:
             for b in np.flatnonzero(np.diff(ends)).tolist():
                 of_words, of_pairs = slice(ends[b], ends[b + 1]), slice(cuts[b], cuts[b + 1])
                 values = (row["block"], b, hashes[of_words].tobytes(), each[of_words].astype("<u4").tobytes(),
-                          context[of_pairs].astype("<u2").tobytes(), n[of_pairs].astype("<u4").tobytes())
+                          context[of_pairs].astype("<u2").tobytes(), _packed(n[of_pairs]))
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], ["block", "bucket", "words", "each", "contexts", "n"])
 
     return blocks.select("block", "held", "sizes", "words", "tokens").mapInArrow(
@@ -165,9 +174,10 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, ...]:
     def column(name: str, kind: str) -> np.ndarray:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
+    n = np.concatenate([_unpacked(x) for x in table.column("n").to_pylist()])
     _, word = np.unique(column("words", "<u8"), return_inverse=True)
     pairs, pair = np.unique(np.repeat(word, column("each", "<u4")) * CONTEXTS + column("contexts", "<u2"), return_inverse=True)
-    return pairs // CONTEXTS, pairs % CONTEXTS, np.bincount(pair, column("n", "<u4")).astype(np.int64), word, pair
+    return pairs // CONTEXTS, pairs % CONTEXTS, np.bincount(pair, n).astype(np.int64), word, pair
 
 
 def _restaurants(dealt: DataFrame) -> DataFrame:
@@ -254,22 +264,18 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, discount
         parts = [[v[a:b].tobytes() for a, b in zip(e, e[1:])] for v, e in zip((seen, chance), ends)]
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "seen": parts[0], "chance": parts[1]})
 
-    rated = dealt.groupBy("bucket").applyInArrow(rate, "block long, bucket long, seen binary, chance binary").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("bucket", "seen", "chance"))).alias("rated"))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            _, _, _, word, pair = _block_pairs(row["words"], row["tokens"])
-            seen = np.frombuffer(b"".join(r["seen"] for r in row["rated"]), "<i8")
-            chance = np.frombuffer(b"".join(r["chance"] for r in row["rated"]), "<f4")
-            base = np.log10((seen + 1) / (train_tokens + distinct + 1))
-            starts = np.cumsum(row["sizes"]) - row["sizes"]
-            sums = [np.add.reduceat(v, starts, dtype=kind) for v, kind in (
-                ((seen > 0)[word], np.int64), (base[word], np.float64), (chance[pair], np.float64))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(row["sizes"], pa.int64()),
-                 *map(pa.array, sums)], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-    return blocks.select("block", "doc_ids", "held", "sizes", "words", "tokens").join(rated, "block").mapInArrow(
+    def add_up(block: pa.Table, rated: pa.Table) -> pa.Table:
+        row, rated = block.to_pylist()[0], rated.sort_by("bucket")
+        _, _, _, word, pair = _block_pairs(row["words"], row["tokens"])
+        seen, chance = (np.frombuffer(b"".join(rated.column(c).to_pylist()), kind) for c, kind in (("seen", "<i8"), ("chance", "<f4")))
+        base = np.log10((seen + 1) / (train_tokens + distinct + 1))
+        starts = np.cumsum(row["sizes"]) - row["sizes"]
+        known, by_base, by_model = (np.add.reduceat(v, starts, dtype=kind) for v, kind in (
+            ((seen > 0)[word], np.int64), (base[word], np.float64), (chance[pair], np.float64)))
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held"], pa.bool_()),
+                         "n_tokens": row["sizes"], "n_known": known, "base_score": by_base, "score": by_model})
+
+    rated = dealt.groupBy("bucket").applyInArrow(rate, "block long, bucket long, seen binary, chance binary")
+    return blocks.groupBy("block").cogroup(rated.groupBy("block")).applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
