@@ -74,6 +74,13 @@ def test_lines_near_an_earlier_line(spark):
     assert got == want and want
 
 
+def test_repeated_lines_leave_documents_made_of_them(spark):
+    a, b, c = (" ".join(WORDS[n:n + 8]) for n in (0, 8, 16))
+    rows = [(1, f"{a}\n{b}"), (2, f"{c}\n{a}"), (3, f"{b}\n{c}"), (4, f"{c}\n{a}"), (5, f"{a}\n{b}"), (6, None)]
+    kept = linededup.without_repeated_lines(spark, frame(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in kept} == {1: f"{a}\n{b}", 2: c, 3: "", 4: c, 5: f"{a}\n{b}", 6: None}
+
+
 def test_benchmark_passages(spark):
     rows = texts(3)
     items = [(str(i), " ".join((t or "").split()[2:18])) for i, t in rows[:9]] + [("short", "er st"), ("none", ""), ("null", None)]

@@ -21,10 +21,15 @@ COUNTED = "etaoinsrhdlu "
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, position, line): every line of at least MIN_CHARS characters, without blanks around it."""
-    lines = docs.select(text_key().alias("row"), F.col("doc_id"),
-                        F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("position", "line"))
-    return lines.withColumn("line", F.trim("line")).where(F.length("line") >= MIN_CHARS)
+    """Every line of at least MIN_CHARS characters, without blanks around it.
+
+    Columns: row, copy (the same for equal texts), doc_id, position, line and its hashes id1 and id2.
+    """
+    text = F.col("text").cast("string")
+    lines = docs.select(text_key().alias("row"), F.xxhash64(text).alias("copy"), F.col("doc_id"),
+                        F.posexplode(F.split(text, "\n")).alias("position", "line"))
+    return lines.withColumn("line", F.trim("line")).where(F.length("line") >= MIN_CHARS).withColumns(
+        {"id1": F.xxhash64("line"), "id2": F.xxhash64(F.lit(1), F.col("line"))})
 
 
 def _segment(number: int, length: Column, edits: int) -> tuple[Column, Column]:
@@ -83,6 +88,24 @@ def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame
     return cells.join(earlier, [*same_cell, similar], "left_semi").select("id1", "id2").distinct()
 
 
+def _repeats(spark: SparkSession, docs: DataFrame, edits: int, within: str) -> DataFrame:
+    """(row, repeated) of the texts with lines that repeat an earlier one.
+
+    A line does not repeat its first place, nor that place in rows with the same value of ``within``.
+    """
+    lines = numbered_lines(docs)
+    firsts = stored(spark, lines.groupBy("id1", "id2").agg(
+        F.min(F.struct("doc_id", "row", "position", "copy")).alias("first"), F.count("*").alias("times")), "first-lines")
+    late = stored(spark, _similar_to_earlier(spark, lines, firsts, edits), "similar-lines")
+    marked = firsts.join(broadcast_if_small(late).withColumn("late", F.lit(True)), ["id1", "id2"], "left").where(
+        "times > 1 or late").select("id1", "id2", F.coalesce("late", F.lit(False)).alias("late"),
+                                    F.col(f"first.{within}").alias("home"), F.col("first.position").alias("place"))
+    known = broadcast_if_small(stored(spark, marked, "marked-lines"))
+    again = F.col("late") | (F.col(within) != F.col("home")) | (F.col("position") != F.col("place"))
+    return lines.join(known, ["id1", "id2"]).where(again).groupBy("row").agg(
+        F.sort_array(F.collect_set("position")).alias("repeated"))
+
+
 def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): which of its lines repeat an earlier line of the corpus.
 
@@ -94,28 +117,23 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> Data
     repeated or not.  NULL and empty texts have no lines; rows that agree in
     doc_id and text are judged as one; more columns are ignored.
     """
-    lines = numbered_lines(docs).withColumns({"id1": F.xxhash64("line"), "id2": F.xxhash64(F.lit(1), F.col("line"))})
-    firsts = stored(spark, lines.groupBy("id1", "id2").agg(F.min(F.struct("doc_id", "row", "position")).alias("first")), "first-lines")
-    late = stored(spark, _similar_to_earlier(spark, lines, firsts, edits), "similar-lines")
-    fresh = (firsts.join(broadcast_if_small(late), ["id1", "id2"], "left_anti")
-             .groupBy(F.col("first.row").alias("row")).agg(F.collect_set("first.position").alias("fresh")))
-    places = F.filter(F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line, i: F.when(
-        F.length(F.trim(line)) >= MIN_CHARS, i)), lambda i: i.isNotNull())
-    listed = docs.select(text_key().alias("row"), "doc_id", F.coalesce(places, F.array().cast("array<int>")).alias("places"))
-    repeated = F.array_except("places", F.coalesce("fresh", F.array().cast("array<int>")))
-    return listed.join(fresh, "row", "left").select(
-        "row", "doc_id", F.size("places").alias("n_lines"), repeated.alias("repeated"),
-        ((F.size("places") > 0) & (F.size(repeated) == F.size("places"))).alias("copied"))
+    taking_part = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line: F.length(F.trim(line)) >= MIN_CHARS)
+    listed = docs.select(text_key().alias("row"), "doc_id",
+                         F.when(taking_part.isNull(), 0).otherwise(F.size(taking_part)).alias("n_lines"))
+    repeated = F.coalesce("repeated", F.array().cast("array<int>"))
+    return listed.join(_repeats(spark, docs, edits, "row"), "row", "left").select(
+        "row", "doc_id", "n_lines", repeated.alias("repeated"),
+        ((F.col("n_lines") > 0) & (F.size(repeated) == F.col("n_lines"))).alias("copied"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text`` and ``n_chars``, if there is one, brought up to date.
 
-    A document of which every line repeats is a copy of others: it stays as it
-    is, for document-level deduplication to judge as a whole.
+    Exact copies of a text lose the lines that its first copy loses, and so stay
+    copies for document-level deduplication to find.  A document made up of
+    repeated lines only is left without them, as an empty text or blank lines.
     """
-    changed = repeated_lines(spark, docs, edits).where((F.size("repeated") > 0) & ~F.col("copied")).select(
-        F.col("row").alias("_row"), F.col("repeated").alias("_repeated")).dropDuplicates(["_row"])
+    changed = _repeats(spark, docs, edits, "copy").withColumnsRenamed({"row": "_row", "repeated": "_repeated"})
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated", i)), "\n"))
     joined = docs.join(stored(spark, changed, "changed-documents"), text_key() == F.col("_row"), "left").withColumn("text", text)
