@@ -63,12 +63,14 @@ def test_lines_near_an_earlier_line(spark):
         return line[:at] + rnd.choice(["", "q", "é"]) + line[at + rnd.randint(0, 1):]
 
     rows = [(i, "\n".join(changed(x) if rnd.random() < 0.5 else x for x in (t or "").split("\n") if x)) for i, t in texts(2, 40)]
+    rows += [(300, "短い文です。\nan er"), (301, "an er\n \nan es\n短い文です。")]
     lines = []
     for r in frame(spark, rows).select("doc_id", repeats.text_key().alias("key"), "text").distinct().collect():
         lines += [((r.doc_id is not None, r.doc_id or 0, r.key, n), x.strip(" ")) for n, x in enumerate(r.text.split("\n"))
-                  if len(x.strip(" ")) >= linededup.MIN_CHARS]
+                  if x.strip(" ")]
     lines.sort()
-    want = {at for n, (at, x) in enumerate(lines) if any(abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2 for _, y in lines[:n])}
+    want = {at for n, (at, x) in enumerate(lines) if any(
+        x == y or min(len(x), len(y)) >= linededup.MIN_CHARS and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2 for _, y in lines[:n])}
     got = {(r.doc_id is not None, r.doc_id or 0, r.row, n)
            for r in linededup.repeated_lines(spark, frame(spark, rows)).collect() for n in r.repeated}
     assert got == want and want

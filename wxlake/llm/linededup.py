@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 
 from wxlake.llm.tables import broadcast_if_small, stored, text_key
 
-MIN_CHARS = 20
+MIN_CHARS = 20  # Shorter lines repeat others only exactly: a few edits make a different line of them.
 BLOCK_LINES = 128
 # An edit changes the counts of at most two characters by one; lines whose counts of these differ by more are not measured.
 COUNTED = "etaoinsrhdlu "
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """Every line of at least MIN_CHARS characters, without blanks around it.
+    """Every line that is not blank, without blanks around it.
 
     Columns: row, copy (the same for equal texts), doc_id, position, line and its hashes id1 and id2.
     """
     text = F.col("text").cast("string")
     lines = docs.select(text_key().alias("row"), F.xxhash64(text).alias("copy"), F.col("doc_id"),
                         F.posexplode(F.split(text, "\n")).alias("position", "line"))
-    return lines.withColumn("line", F.trim("line")).where(F.length("line") >= MIN_CHARS).withColumns(
+    return lines.withColumn("line", F.trim("line")).where("line <> ''").withColumns(
         {"id1": F.xxhash64("line"), "id2": F.xxhash64(F.lit(1), F.col("line"))})
 
 
@@ -58,7 +58,8 @@ def segment_keys(line: Column, chars: Column, edits: int) -> Column:
 
 
 def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """(id1, id2) of the distinct lines that have an earlier line within ``edits`` edits."""
+    """(id1, id2) of the distinct lines that have an earlier line within ``edits`` edits, both of at least MIN_CHARS characters."""
+    lines = lines.where(F.length("line") >= MIN_CHARS)
     measured = lines.select("id1", "id2", "line", F.length("line").alias("chars"))
     filed = measured.select("id1", "id2", F.explode(segment_keys(F.col("line"), F.col("chars"), edits)).alias("at")).select(
         "id1", "id2", "at.*")
@@ -109,15 +110,15 @@ def _repeats(spark: SparkSession, docs: DataFrame, edits: int, within: str) -> D
 def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): which of its lines repeat an earlier line of the corpus.
 
-    Columns: row, doc_id, n_lines (lines that take part: those of at least
-    MIN_CHARS characters), repeated (numbers of the repeated ones, from 0 over all
-    lines of the text) and copied (all of them repeat).  Lines are ordered by
-    doc_id, then by place; a line repeats an earlier one when at most ``edits``
-    characters are inserted, deleted or replaced.  Every earlier line counts,
+    Columns: row, doc_id, n_lines (lines that are not blank), repeated (numbers of
+    the repeated ones, from 0 over all lines of the text) and copied (all of them
+    repeat).  Lines are ordered by doc_id, then by place; a line repeats an equal
+    earlier one or, if both have at least MIN_CHARS characters, one from which at
+    most ``edits`` characters are inserted, deleted or replaced.  Every earlier line counts,
     repeated or not.  NULL and empty texts have no lines; rows that agree in
     doc_id and text are judged as one; more columns are ignored.
     """
-    taking_part = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line: F.length(F.trim(line)) >= MIN_CHARS)
+    taking_part = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line: F.trim(line) != "")
     listed = docs.select(text_key().alias("row"), "doc_id",
                          F.when(taking_part.isNull(), 0).otherwise(F.size(taking_part)).alias("n_lines"))
     repeated = F.coalesce("repeated", F.array().cast("array<int>"))
