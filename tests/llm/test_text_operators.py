@@ -71,9 +71,21 @@ def test_lines_near_an_earlier_line(spark):
     lines.sort()
     want = {at for n, (at, x) in enumerate(lines) if any(
         x == y or min(len(x), len(y)) >= linededup.MIN_CHARS and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2 for _, y in lines[:n])}
-    got = {(r.doc_id is not None, r.doc_id or 0, r.row, n)
-           for r in linededup.repeated_lines(spark, frame(spark, rows)).collect() for n in r.repeated}
-    assert got == want and want
+    found = linededup.repeated_lines(spark, frame(spark, rows)).collect()
+    assert {(r.doc_id is not None, r.doc_id or 0, r.row, n) for r in found for n in r.repeated} == want and want
+
+    near = {at: [other for other, y in lines if other != at and (
+        x == y or min(len(x), len(y)) >= linededup.MIN_CHARS and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2)] for at, x in lines}
+    root = {}
+    for at in near:
+        reached = [] if at in root else [at]
+        for node in reached:
+            if node not in root:
+                root[node] = at
+                reached.extend(near[node])
+    classes = {(r.doc_id is not None, r.doc_id or 0, r.row, c.line): (
+        (c.class_id.doc_id is not None, c.class_id.doc_id or 0, c.class_id.row, c.class_id.line), c.links) for r in found for c in r.classes}
+    assert classes == {at: (root[at], len(others)) for at, others in near.items() if others}
 
 
 def test_repeated_lines_leave_documents_made_of_them(spark):

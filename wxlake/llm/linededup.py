@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxlake.llm.components import connected_components
 from wxlake.llm.tables import broadcast_if_small, stored, text_key
 
 MIN_CHARS = 20  # Shorter lines repeat others only exactly: a few edits make a different line of them.
@@ -57,8 +58,11 @@ def segment_keys(line: Column, chars: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """(id1, id2) of the distinct lines that have an earlier line within ``edits`` edits, both of at least MIN_CHARS characters."""
+def _links(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """Every two distinct lines of at least MIN_CHARS characters that are at most ``edits`` edits apart, once.
+
+    Columns: later and earlier (first place and hashes of the line), later_times and earlier_times (its places).
+    """
     lines = lines.where(F.length("line") >= MIN_CHARS)
     measured = lines.select("id1", "id2", "line", F.length("line").alias("chars"))
     filed = measured.select("id1", "id2", F.explode(segment_keys(F.col("line"), F.col("chars"), edits)).alias("at")).select(
@@ -69,50 +73,75 @@ def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame
     members = stored(spark, filed.join(broadcast_if_small(meeting), "key").select("key", "id1", "id2").distinct(), "segment-members")
     ids = stored(spark, members.select("id1", "id2").distinct(), "meeting-lines")
     texts = lines.join(broadcast_if_small(ids), ["id1", "id2"], "left_semi").groupBy("id1", "id2").agg(F.min("line").alias("line"))
-    known = stored(spark, texts.join(firsts, ["id1", "id2"]), "meeting-texts")
+    node = F.struct("first.doc_id", "first.row", "first.position", "id1", "id2")
+    known = stored(spark, texts.join(firsts, ["id1", "id2"]).select("id1", "id2", "line", node.alias("later"),
+                                                                  F.col("times").alias("later_times")), "meeting-texts")
 
     # A group is compared in cells of two blocks of lines, so a popular segment is many tasks' work.
     blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
     own, other = F.pmod("id2", "blocks").cast("int"), F.col("other")
     dealt = (members.join(blocks, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", "id1", "id2", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+             .select("key", "id1", "id2", own.alias("own"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     counts = {f"n{i}": F.length("line") - F.length(F.translate("line", c, "")) for i, c in enumerate(COUNTED)}
     cells = stored(spark, dealt.join(known.withColumns(counts), ["id1", "id2"]), "segment-cells")
     # Comparing costs far more than its few bytes suggest, so the cells keep as many tasks as the session shuffles into.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cells = cells.repartition(tasks, "key", "low", "high")
-    earlier = cells.select(*[F.col(c).alias(f"model_{c}") for c in ("key", "low", "high")], F.col("first").alias("before"), F.col("line").alias("model"),
-                           *[F.col(n).alias(f"model_{n}") for n in counts])
+    earlier = cells.select(*[F.col(c).alias(f"model_{c}") for c in ("key", "low", "high", "own", "line", *counts)],
+                           F.col("later").alias("earlier"), F.col("later_times").alias("earlier_times"))
     apart = sum((F.abs(F.col(n) - F.col(f"model_{n}")) for n in counts), F.lit(0))
-    similar = (apart <= 2 * edits) & (F.col("before") < F.col("first")) & (F.levenshtein("model", "line", edits) >= 0)
+    # Lines of one block are compared in the cell of that block alone.
+    once = (F.col("own") != F.col("model_own")) | (F.col("low") == F.col("high"))
+    similar = once & (apart <= 2 * edits) & (F.col("earlier") < F.col("later")) & (F.levenshtein("model_line", "line", edits) >= 0)
     same_cell = [F.col(c) == F.col(f"model_{c}") for c in ("key", "low", "high")]
-    return cells.join(earlier, [*same_cell, similar], "left_semi").select("id1", "id2").distinct()
-
+    return cells.join(earlier, [*same_cell, similar]).select("later", "later_times", "earlier", "earlier_times").distinct()
 
-def _repeats(spark: SparkSession, docs: DataFrame, edits: int, within: str) -> DataFrame:
-    """(row, repeated) of the texts with lines that repeat an earlier one.
 
-    A line does not repeat its first place, nor that place in rows with the same value of ``within``.
-    """
+def _compared(spark: SparkSession, docs: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All lines, the first place and number of places of each distinct one, and the links between these."""
     lines = numbered_lines(docs)
     firsts = stored(spark, lines.groupBy("id1", "id2").agg(
         F.min(F.struct("doc_id", "row", "position", "copy")).alias("first"), F.count("*").alias("times")), "first-lines")
-    late = stored(spark, _similar_to_earlier(spark, lines, firsts, edits), "similar-lines")
-    marked = firsts.join(broadcast_if_small(late).withColumn("late", F.lit(True)), ["id1", "id2"], "left").where(
-        "times > 1 or late").select("id1", "id2", F.coalesce("late", F.lit(False)).alias("late"),
-                                    F.col(f"first.{within}").alias("home"), F.col("first.position").alias("place"))
-    known = broadcast_if_small(stored(spark, marked, "marked-lines"))
+    return lines, firsts, stored(spark, _links(spark, lines, firsts, edits), "line-links")
+
+
+def _classes(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """(id1, id2, late, near, root) of every linked line.
+
+    late: an earlier line is similar; near: places of all similar lines; root: the earliest line reachable over links.
+    """
+    ends = links.select(F.col("later").alias("node"), F.lit(True).alias("late"), F.col("earlier_times").alias("near")).union(
+        links.select("earlier", F.lit(False), "later_times"))
+    counted = ends.groupBy("node").agg(F.max("late").alias("late"), F.sum("near").alias("near"))
+    roots = connected_components(spark, links.select(F.col("later").alias("src"), F.col("earlier").alias("dst")))
+    return counted.join(roots, "node").select("node.id1", "node.id2", "late", "near", "root")
+
+
+def _met_again(lines: DataFrame, firsts: DataFrame, linked: DataFrame, within: str, **columns: Column) -> DataFrame:
+    """(row, position, again, columns) of the lines that occur more than once or are in ``linked`` (id1, id2, late, ...).
+
+    again: the line repeats an earlier one.  It does not repeat its first place,
+    nor that place in rows with the same value of ``within``.
+    """
+    spark = lines.sparkSession
+    marked = firsts.join(broadcast_if_small(stored(spark, linked, "linked-lines")), ["id1", "id2"], "left").where(
+        "times > 1 or late is not null").select(
+        "id1", "id2", F.coalesce("late", F.lit(False)).alias("late"), F.col(f"first.{within}").alias("home"),
+        F.col("first.position").alias("place"), *[c.alias(name) for name, c in columns.items()])
     again = F.col("late") | (F.col(within) != F.col("home")) | (F.col("position") != F.col("place"))
-    return lines.join(known, ["id1", "id2"]).where(again).groupBy("row").agg(
-        F.sort_array(F.collect_set("position")).alias("repeated"))
+    return lines.join(broadcast_if_small(stored(spark, marked, "marked-lines")), ["id1", "id2"]).select(
+        "row", "position", again.alias("again"), *columns)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): which of its lines repeat an earlier line of the corpus.
 
     Columns: row, doc_id, n_lines (lines that are not blank), repeated (numbers of
-    the repeated ones, from 0 over all lines of the text) and copied (all of them
-    repeat).  Lines are ordered by doc_id, then by place; a line repeats an equal
+    the repeated ones, from 0 over all lines of the text), copied (all of them
+    repeat) and classes: for each line that is equal or similar to another, its
+    number, its class and its links.  A class is named by the place of the earliest
+    line that can be reached from one similar line to the next; links counts the
+    other places in the corpus where an equal or similar line stands.  Lines are ordered by doc_id, then by place; a line repeats an equal
     earlier one or, if both have at least MIN_CHARS characters, one from which at
     most ``edits`` characters are inserted, deleted or replaced.  Every earlier line counts,
     repeated or not.  NULL and empty texts have no lines; rows that agree in
@@ -121,10 +150,19 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> Data
     taking_part = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line: F.trim(line) != "")
     listed = docs.select(text_key().alias("row"), "doc_id",
                          F.when(taking_part.isNull(), 0).otherwise(F.size(taking_part)).alias("n_lines"))
-    repeated = F.coalesce("repeated", F.array().cast("array<int>"))
-    return listed.join(_repeats(spark, docs, edits, "row"), "row", "left").select(
+    lines, firsts, links = _compared(spark, docs, edits)
+    root = F.coalesce(*[F.when(F.col(c).isNotNull(), F.struct(
+        F.col(f"{c}.doc_id").alias("doc_id"), F.col(f"{c}.row").alias("row"), F.col(f"{c}.position").alias("line"))) for c in ("root", "first")])
+    met = _met_again(lines, firsts, _classes(spark, links), "row", class_id=root,
+                     links=F.col("times") - 1 + F.coalesce("near", F.lit(0)))
+    met = met.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(
+        F.col("position").alias("line"), "class_id", "links", "again"))).alias("met"))
+    repeated = F.coalesce(F.transform(F.filter("met", lambda x: x["again"]), lambda x: x["line"]), F.array().cast("array<int>"))
+    classes = F.transform("met", lambda x: x.dropFields("again"))
+    return listed.join(met, "row", "left").select(
         "row", "doc_id", "n_lines", repeated.alias("repeated"),
-        ((F.col("n_lines") > 0) & (F.size(repeated) == F.col("n_lines"))).alias("copied"))
+        ((F.col("n_lines") > 0) & (F.size(repeated) == F.col("n_lines"))).alias("copied"),
+        F.when(F.col("met").isNull(), F.array()).otherwise(classes).alias("classes"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
@@ -134,7 +172,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2)
     copies for document-level deduplication to find.  A document made up of
     repeated lines only is left without them, as an empty text or blank lines.
     """
-    changed = _repeats(spark, docs, edits, "copy").withColumnsRenamed({"row": "_row", "repeated": "_repeated"})
+    lines, firsts, links = _compared(spark, docs, edits)
+    late = links.select("later.id1", "later.id2").distinct().withColumn("late", F.lit(True))
+    changed = _met_again(lines, firsts, late, "copy").where("again").groupBy(F.col("row").alias("_row")).agg(
+        F.collect_set("position").alias("_repeated"))
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated", i)), "\n"))
     joined = docs.join(stored(spark, changed, "changed-documents"), text_key() == F.col("_row"), "left").withColumn("text", text)
