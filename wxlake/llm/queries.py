@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import bytebpe, contamination, linededup, pitmanyor, repeats, simhash, tokenfiles, toxicity, urlfilter, vectors
+from wxlake.llm import (bytebpe, collocations, contamination, linededup, piecebpe, pitmanyor, repeats, simhash, tokenfiles, toxicity,
+                        urlfilter, vectorcodes, vectors)
 from wxlake.llm.tables import crc_remainder
 
 URL_RULES = [urlfilter.Rule("net", "/", "block"), urlfilter.Rule("example.net", "/en/", "allow"),
@@ -85,3 +86,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(*toxicity.training_sample(docs, labels.where(~held_out)))
     return toxicity.with_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of up to five words that hold together best in the documents of each language."""
+    return collocations.collocations(spark, _table(spark, root, "documents"))
+
+
+def piece_bpe_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document with the SentencePiece vocabulary, project its pieces to bytes, decode it, and digest all three."""
+    path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return piecebpe.piece_digests(_table(spark, root, "documents"), piecebpe.PieceFile(spark, path))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as 16 codes of one byte, with the error this makes, by codebooks of 64 entries."""
+    return vectorcodes.compress_vectors(spark, _table(spark, root, "embeddings"))
