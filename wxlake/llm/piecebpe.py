@@ -24,6 +24,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"  # How pieces write a space.
 CACHE_SIZE = 1_000_000
+LONG = 100  # Characters from which a segment is merged by way of a heap.
+NEVER = float("-inf")
 codecs.register_error("one-mark-a-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
@@ -121,8 +123,22 @@ class PieceBpe:
         size = 1 + (data[at] > 0xBF) + (data[at] > 0xDF) + (data[at] > 0xEF)
         return data[at:at + size].decode("utf-8", "surrogatepass"), size
 
-    def _learn(self, segment: str) -> None:
-        """Merge the pair of the highest score, the first of several, until none is a piece; keep ids and sizes."""
+    def _merged(self, segment: str) -> list[str]:
+        """Merge the neighbours with the highest score, the first of several, until none are a piece together."""
+        scores, parts = self.scores.get, list(segment)
+        pairs = [scores(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > NEVER:
+            at = pairs.index(best)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at:
+                pairs[at - 1] = scores(parts[at - 1] + parts[at], NEVER)
+            if at < len(pairs):
+                pairs[at] = scores(parts[at] + parts[at + 1], NEVER)
+        return parts
+
+    def _merged_long(self, segment: str) -> Iterator[str]:
+        """The same for long segments, with the pairs in a heap."""
         parts, scores, heap = list(segment), self.scores.get, []
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
 
@@ -144,8 +160,12 @@ class PieceBpe:
                     before[after[right]] = left
                 offer(before[left], left)
                 offer(left, after[left])
+        return filter(None, parts)
+
+    def _learn(self, segment: str) -> None:
+        """Keep the ids of a segment's pieces, and their sizes in characters."""
         ids, sizes = [], []
-        for part in filter(None, parts):
+        for part in self._merged(segment) if len(segment) < LONG else self._merged_long(segment):
             known = self.ids.get(part)
             data = b"" if known is not None else part.encode("utf-8", "surrogatepass")
             ids.extend([self.byte_ids[b] for b in data] if data else [known])
