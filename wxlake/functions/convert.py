@@ -60,26 +60,3 @@ def oktas(percent) -> Column:
 def irradiance(joule_per_cm2) -> Column:
     """J/cm² per hour to W/m², half to even."""
     return F.rint(_col(joule_per_cm2).cast("double") * F.lit(2.78))
-
-
-def round_even(c, digits: int = 1) -> Column:
-    """Half-to-even rounding of a float, as done on ingest."""
-    scale = float(10 ** digits)
-    return F.rint(_col(c).cast("double") * F.lit(scale)) / F.lit(scale)
-
-
-def round_half_up_int(c) -> Column:
-    """Half away from zero to an integer."""
-    return F.round(_col(c).cast("double"), 0).cast("int")
-
-
-def feed_number(text, sentinels=("-999", "-9999"), decimal_comma: bool = False) -> Column:
-    """Feed text to a double: blanks, sentinels, '---' and garbage become NULL."""
-    s = F.trim(_col(text))
-    if decimal_comma:
-        s = F.translate(s, ",", ".")
-    num = s.try_cast("double")
-    bad = s.isin(*sentinels) | (s == F.lit("---")) | (s == F.lit(""))
-    for v in sentinels:
-        bad = bad | (num == F.lit(float(v)))
-    return F.when(~bad, num)

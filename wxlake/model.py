@@ -134,10 +134,18 @@ FEED_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# ZIP or KMZ archives as landed, one row per arrival.
+FEED_ARCHIVES_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {name: spec.schema for name, spec in TABLES.items()}
 SCHEMAS["stations"] = STATIONS_SCHEMA
 SCHEMAS["inventory"] = INVENTORY_SCHEMA
 SCHEMAS["feed_lines"] = FEED_LINES_SCHEMA
+SCHEMAS["feed_archives"] = FEED_ARCHIVES_SCHEMA
 
 # Provenance: every source has one bit.  Products print the bit as a letter;
 # letters ascend with the bit, so sorting letters equals sorting bits.

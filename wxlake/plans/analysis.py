@@ -27,6 +27,38 @@ def hourly_completeness(spark: SparkSession, root: str, as_of=None) -> DataFrame
                        (F.col("temp_hours") >= 23).alias("pass_daily"), (F.col("temp_hours") >= 24).alias("pass_monthly"))
 
 
+# What each hourly source can contribute to a day.
+GATED_MEASURES = {
+    "hourly_national": ("temp", "wdir", "wspd", "pres", "prcp"),
+    "hourly_isd": ("temp", "wdir", "wspd", "pres", "prcp"),
+    "hourly_synop": ("temp", "wdir", "wspd", "pres", "prcp", "wpgt", "snow"),
+    "hourly_metar": ("temp", "wdir", "wspd", "pres"),
+    "hourly_model": ("temp", "wdir", "wspd", "pres", "prcp", "wpgt"),
+}
+
+
+def daily_gate_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Hours with a value per station, local day, source and measure, and whether they pass the 23- and 24-hour gates.
+
+    An hour belongs to the local day of its earliest report in any source.  Every pair of source and measure is
+    one bit of a number, so all of them are counted in the same two aggregations.
+    """
+    t = Tables(spark, root)
+    pairs = [(source, m) for source, measures in GATED_MEASURES.items() for m in measures]
+    reports = []
+    for source, measures in GATED_MEASURES.items():
+        bits = sum((F.when(F.col(m).isNotNull(), F.lit(1 << pairs.index((source, m)))).otherwise(F.lit(0)) for m in measures),
+                   F.lit(0).cast("long"))
+        reports.append(t[source].where(F.col("time") <= ts_lit(horizon_time(as_of))).select("station", "time", bits.alias("given")))
+    hours = stack(reports).groupBy("station", hour_start("time").alias("hour")).agg(F.min("time").alias("first"), F.bit_or("given").alias("given"))
+    days = join_dimension(hours, station_zones(t), "station").groupBy("station", F.to_date(to_local("first", "tz")).alias("date")).agg(
+        *[F.sum(F.getbit("given", F.lit(i))).cast("int").alias(f"n{i}") for i in range(len(pairs))])
+    long = days.select("station", "date", F.explode(F.array(*[
+        F.struct(F.lit(source.removeprefix("hourly_")).alias("source"), F.lit(m).alias("measure"), F.col(f"n{i}").alias("hours"))
+        for i, (source, m) in enumerate(pairs)])).alias("v")).select("station", "date", "v.*")
+    return long.where("hours > 0").select("*", (F.col("hours") >= 23).alias("pass_daily"), (F.col("hours") >= 24).alias("pass_monthly"))
+
+
 def monthly_completeness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Days of the daily product carrying each core measure per station and month."""
     d = export_daily(spark, root, as_of)
@@ -154,7 +186,7 @@ def condition_code_counts(spark: SparkSession, root: str, as_of=None) -> DataFra
         .agg(F.count(F.lit(1)).alias("hours"))
 
 
-def approx_reporting_stations(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
+def approx_reporting_stations(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct stations reporting per UTC day across all hourly sources.
 
     Each source builds a mergeable HLL sketch per day (map-side, no shuffle

@@ -2,7 +2,7 @@
 
 Every job returns the whole stored table after the upsert: per key and
 column a new non-NULL value replaces the stored one, NULL never overwrites,
-new keys are added.  ``write_table`` publishes such a result.
+new keys are added.  ``wxlake.sources.store`` keeps the result.
 """
 
 from __future__ import annotations
@@ -14,22 +14,29 @@ from wxlake.functions.convert import sea_level_pressure
 from wxlake.model import TABLES
 from wxlake.operators.fusion import upsert
 from wxlake.operators.quality import conform, drop_empty
-from wxlake.sources.feeds.common import latest_arrival, lines_of, resolve_station, tenth_even
+from wxlake.sources.feeds.common import LATEST_FILE, latest_arrival, latest_values, lines_of, resolve_station, tenth_even
 from wxlake.sources.feeds.dwd import dwd_daily_lines
 from wxlake.sources.feeds.ghcn import ELEMENTS, decode_ghcn_elements as ghcn_distinct, ghcn_elements
 from wxlake.sources.feeds.isd import isd_lines
 from wxlake.sources.feeds.metar import metar_reports
 from wxlake.sources.feeds.metno import metno_steps
+from wxlake.sources.archives import archive_members, member_records
+from wxlake.sources.feeds.national import archive_values
 from wxlake.sources.feeds.stationdocs import station_documents
-from wxlake.session import join_dimension
+from wxlake.session import join_dimension, work_dir
+from wxlake.sources.store import Load, StoredTables
 from wxlake.sources.tables import Tables
 
 
+def clean_rows(table: str, decoded: DataFrame) -> DataFrame:
+    """Decoded rows in the layout of a stored table: implausible values NULL, rows without any value dropped."""
+    return drop_empty(conform(decoded, TABLES[table]), TABLES[table].measures)
+
+
 def merge_into(stored: DataFrame, table: str, decoded: DataFrame) -> DataFrame:
     """Validate decoded rows (one per key), drop empty ones and upsert them into ``stored``."""
     spec = TABLES[table]
-    clean = drop_empty(conform(decoded, spec), spec.measures)
-    return upsert(stored, clean, list(spec.keys), list(spec.measures))
+    return upsert(stored, clean_rows(table, decoded), list(spec.keys), list(spec.measures))
 
 
 def decode_ghcn_elements(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +129,7 @@ def metno_candidates(lines: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def metno_rows(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    return latest_arrival(metno_candidates(lines, stations), ["station", "time"])
+    return latest_arrival(metno_candidates(lines, stations), ["station", "time"], LATEST_FILE)
 
 
 def ingest_metno_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +151,43 @@ def station_table(lines: DataFrame) -> DataFrame:
                                          F.col("line_no").desc()]).select(*STATION_COLUMNS)
 
 
-def import_station_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The station table rebuilt from the landed station documents."""
-    return station_table(lines_of(Tables(spark, root)["feed_lines"], "station"))
+def import_station_catalog(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The station table rebuilt from the landed station documents and put in the place of the one in ``store``.
+
+    The new table is written whole before readers are pointed to it; if that fails, the old one stays.
+    """
+    tables = StoredTables(spark, store or work_dir(spark, "station-store"), root)
+    load = Load(tables)
+    load.replace("stations", station_table(lines_of(tables.base["feed_lines"], "station")))
+    load.publish()
+    return tables["stations"]
+
+
+# Feed -> (stored table, function of its lines and the stations that gives one row per key).
+FEED_ROWS = {
+    "ghcn": ("daily_ghcn", ghcn_daily_rows),
+    "dwd_daily": ("daily_national", dwd_daily_rows),
+    "isd": ("hourly_isd", isd_rows),
+    "metar": ("hourly_metar", metar_rows),
+    "metno": ("hourly_model", metno_rows),
+}
+
+
+def backfill_rows(archives: DataFrame, stations: DataFrame) -> DataFrame:
+    """National hourly history from its archives (path, landed_at, content) to one hourly_national row per station and hour.
+
+    Values are validated before the latest one is chosen, so an implausible correction leaves the earlier value.
+    """
+    values = archive_values(member_records(archive_members(archives)))
+    known = resolve_station(values, stations, "national_id", "national_id", country="DE")
+    measures = TABLES["hourly_national"].measures
+    return latest_values(conform(known, TABLES["hourly_national"], keep=("arrival",)), ["station", "time"], measures)
+
+
+def backfill_national_archives(spark: SparkSession, root: str) -> DataFrame:
+    """hourly_national after upserting the landed archives of national hourly history."""
+    t = Tables(spark, root)
+    return merge_into(t["hourly_national"], "hourly_national", backfill_rows(t["feed_archives"], t["stations"]))
 
 
 # Feed -> (stored table, decoder to arrival-stamped candidates, de-duplication key, finisher).

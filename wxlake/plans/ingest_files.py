@@ -96,9 +96,11 @@ def ingest_nws(spark: SparkSession, lines: DataFrame, stored: DataFrame | None =
 def ingest_zamg(spark: SparkSession, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The Austrian all-stations CSV into hourly_synop.
 
-    When clocks go back two hours share a local time: the row that arrived last is kept whole.
+    When clocks go back two hours share a local time, which stands for the first of them: of the latest file,
+    the first line is kept whole.
     """
-    v = latest_per_key(zamg_rows(lines), ["station", "time"], [F.col("arrival").desc()]).drop("arrival")
+    v = latest_per_key(zamg_rows(lines), ["station", "time"], [F.col("arrival.landed_at").desc(), F.col("arrival.path").desc(),
+                                                               F.col("arrival.line_no")]).drop("arrival")
     return merge_into(_stored(spark, "hourly_synop", stored), "hourly_synop", v)
 
 

@@ -44,6 +44,11 @@ def export_monthly(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return d.select(*cols)
 
 
+def export_monthly_source_map(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Which sources each value of the monthly product came from: its keys and flags."""
+    return export_monthly(spark, root, as_of).select("station", "year", "month", *[f"{m}_flag" for m in MONTHLY_MEASURES])
+
+
 def export_normals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """30-year monthly normals per station and period from the monthly product; official
     normals override computed values measure by measure (wspd is computed only)."""

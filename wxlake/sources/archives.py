@@ -1,4 +1,4 @@
-"""Members of landed ZIP and KMZ archives, read in parallel (one task per archive)."""
+"""Members of landed ZIP and KMZ archives, decoded inside the tasks that hold them."""
 
 from __future__ import annotations
 
@@ -7,61 +7,62 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-# The Arrow function below runs in Python workers; ship this module by value.
+# The function below runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MEMBER_SCHEMA = "path string, member string, position int, text string"
-
 
 def _members(batches):
     import io
+    import posixpath
     import zipfile
+    import zlib
 
     import pandas as pd
 
     for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
+        for path, landed_at, content in zip(pdf["path"], pdf["landed_at"], pdf["content"]):
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for pos, info in enumerate(zf.infolist()):
-                        raw = zf.read(info)
-                        try:
-                            text = raw.decode("utf-8")
-                        except UnicodeDecodeError:
-                            text = raw.decode("latin-1")
-                        out.append((path, info.filename, pos, text))
-            except zipfile.BadZipFile:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    texts = [(m.filename, archive.read(m)) for m in archive.infolist()]
+            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError):
                 continue
-        yield pd.DataFrame(out, columns=["path", "member", "position", "text"])
+            products = [i for i, (name, _) in enumerate(texts) if posixpath.basename(name).startswith("produkt")]
+            wanted = 0 if path.lower().endswith(".kmz") else products[-1] if products else None
+            rows = []
+            for i, (name, raw) in enumerate(texts):
+                try:
+                    text = raw.decode("utf-8")
+                except UnicodeDecodeError:
+                    text = raw.decode("latin-1")
+                rows.append((path, landed_at, name, i, text, i == wanted))
+            yield pd.DataFrame(rows, columns=["path", "landed_at", "member", "position", "text", "chosen"])
+
+
+def archive_members(archives: DataFrame) -> DataFrame:
+    """(path, landed_at, member, position, text, chosen) for every member of ``archives`` (path, landed_at, content).
+
+    ``chosen`` marks the member a feed reads: in a ZIP the last one whose name starts with ``produkt``, in a KMZ the
+    first one.  Archives that cannot be read are skipped.  Texts stay in the task that unpacked them.
+    """
+    return archives.select("path", "landed_at", "content").mapInPandas(
+        _members, "path string, landed_at timestamp_ntz, member string, position int, text string, chosen boolean")
+
 
+def archive_files(spark: SparkSession, folder: str, glob: str = "*.{zip,kmz}") -> DataFrame:
+    """The archives under a folder as (path, landed_at, content), landed when the file was last changed."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"), "content")
 
-def archive_members(spark: SparkSession, folder: str, glob: str = "*.{zip,kmz}") -> DataFrame:
-    """(path, member, position, text, chosen) for every member of every archive under ``folder``.
 
-    ``chosen`` marks the member a feed reads: in a ZIP the last member whose
-    name starts with ``produkt``, in a KMZ the first member.  Damaged
-    archives are skipped.
+def member_records(members: DataFrame, sep: str = ";") -> DataFrame:
+    """The chosen members' lines as (path, landed_at, line_no, header, fields), names and values trimmed.
+
+    The first line of a member names its fields.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true") \
-        .load(folder)
-    members = files.select("path", "content").mapInPandas(_members, MEMBER_SCHEMA)
-    members = members.join(files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")),
-                           "path")
-    kmz = F.lower(F.col("path")).endswith(".kmz")
-    product = F.regexp_extract(F.col("member"), r"([^/]+)$", 1).startswith("produkt")
-    per = Window.partitionBy("path")
-    last_product = F.max(F.when(product, F.col("position"))).over(per)
-    chosen = F.when(kmz, F.col("position") == 0).otherwise(product & (F.col("position") == last_product))
-    return members.withColumn("chosen", F.coalesce(chosen, F.lit(False)))
-
-
-def member_lines(members: DataFrame) -> DataFrame:
-    """Chosen members as landed lines (path is archive path and member name)."""
-    m = members.filter("chosen")
-    return m.select(F.concat_ws("/", "path", "member").alias("path"), "landed_at",
-                    F.posexplode(F.split(F.regexp_replace("text", "\r\n", "\n"), "\n")).alias("pos", "line")) \
-        .filter(F.col("line") != "").select(F.lit("archive").alias("feed"), "path", (F.col("pos") + 1).alias("line_no"),
-                                            "landed_at", "line")
+    def fields(line):
+        return F.transform(F.split(line, sep), lambda x: F.trim(x))
+
+    lines = members.where("chosen").select("path", "landed_at", F.split("text", "\r?\n").alias("lines"))
+    return lines.select("path", "landed_at", fields(F.col("lines")[0]).alias("header"), F.posexplode("lines").alias("line_no", "line")).where(
+        "line_no > 0 and trim(line) <> ''").select("path", "landed_at", "line_no", "header", fields(F.col("line")).alias("fields"))

@@ -28,14 +28,15 @@ def resolve_station(df: DataFrame, stations: DataFrame, id_col: str, station_col
     return join_dimension(df, dim, id_col)
 
 
-def arrival_order() -> list[Column]:
-    """Latest arrival first: landed time, then file path, then position in the file."""
-    return [F.col("landed_at").desc(), F.col("path").desc(), F.col("line_no").desc()]
+# Which of several lines for one key counts: the one that landed last, of those the one furthest down its file.
+LATEST_LINE = ("landed_at", "line_no", "path")
+# For files of one document each, whose line numbers say nothing.
+LATEST_FILE = ("landed_at", "path", "line_no")
 
 
-def latest_arrival(df: DataFrame, keys: list[str]) -> DataFrame:
+def latest_arrival(df: DataFrame, keys: list[str], order: tuple[str, ...] = LATEST_LINE) -> DataFrame:
     """One row per key: the latest landed line."""
-    return latest_per_key(df, keys, arrival_order())
+    return latest_per_key(df, keys, [F.col(c).desc() for c in order])
 
 
 def arrival() -> Column:

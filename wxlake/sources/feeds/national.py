@@ -24,6 +24,28 @@ def _header_line():
     return ~F.trim(F.split(F.col("line"), ";")[0]).rlike(r"^\d+$")
 
 
+def _hour():
+    """MESS_DATUM (yyyyMMddHH, solar files add minutes after a colon) as a UTC hour; NULL if it is none."""
+    t = F.split(column("MESS_DATUM"), ":")[0]
+    return F.try_make_timestamp_ntz(*[F.substring(t, at, size).try_cast("int") for at, size in ((1, 4), (5, 2), (7, 2), (9, 2))],
+                                    F.lit(0), F.lit(0))
+
+
+def archive_values(records: DataFrame) -> DataFrame:
+    """Records of historical archives to (national_id, time, arrival and all measures of hourly_national), in its units.
+
+    The archive's name holds the national id.  Decimals are rounded half to even to 0.1, other values to integers.
+    """
+    def value(name):
+        return number(column(name))
+
+    rounded = {"temp": tenth_even(value("TT_TU")), "prcp": tenth_even(value("R1")), "wspd": tenth_even(value("F") * 3.6),
+               "pres": tenth_even(value("P")), "srad": irradiance(value("FG_LBERG")), "coco": condition_dwd(value("WW"))}
+    whole = {m: F.rint(value(name)) for name, m in HOURLY_PARAMETERS.items() if m not in rounded}
+    return records.select(F.regexp_extract("path", r"stundenwerte_[^_/]+_(\d+)_", 1).alias("national_id"), _hour().alias("time"),
+                          arrival(), *[c.alias(m) for m, c in (rounded | whole).items()]).where("time is not null")
+
+
 def dwd_hourly_values(lines: DataFrame) -> DataFrame:
     """Every product file decoded to (national_id, time, parameter values), parameters by header name.
 
@@ -31,12 +53,8 @@ def dwd_hourly_values(lines: DataFrame) -> DataFrame:
     group-by on (station, time): a key in any file yields a row.
     """
     rows = with_header(lines, ";", _header_line())
-    t = F.split(column("MESS_DATUM"), ":")[0]
-    ts = F.try_make_timestamp_ntz(F.substring(t, 1, 4).try_cast("int"), F.substring(t, 5, 2).try_cast("int"),
-                                  F.substring(t, 7, 2).try_cast("int"), F.substring(t, 9, 2).try_cast("int"),
-                                  F.lit(0), F.lit(0))
     cols = [number(column(name)).alias(m) for name, m in HOURLY_PARAMETERS.items()]
-    return rows.select(national_id_from_name().alias("national_id"), ts.alias("time"), arrival(), *cols) \
+    return rows.select(national_id_from_name().alias("national_id"), _hour().alias("time"), arrival(), *cols) \
         .filter(F.col("time").isNotNull())
 
 

@@ -60,3 +60,9 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is something at ``path``, on whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
