@@ -14,7 +14,7 @@ from wxlake.functions.convert import sea_level_pressure
 from wxlake.model import TABLES
 from wxlake.operators.fusion import upsert
 from wxlake.operators.quality import conform, drop_empty
-from wxlake.sources.feeds.common import LATEST_FILE, latest_arrival, latest_values, lines_of, resolve_station, tenth_even
+from wxlake.sources.feeds.common import LATEST_FILE, LATEST_LINE, latest_arrival, latest_values, lines_of, resolve_station, tenth_even
 from wxlake.sources.feeds.dwd import dwd_daily_lines
 from wxlake.sources.feeds.ghcn import ELEMENTS, decode_ghcn_elements as ghcn_distinct, ghcn_elements
 from wxlake.sources.feeds.isd import isd_lines
@@ -190,10 +190,10 @@ def backfill_national_archives(spark: SparkSession, root: str) -> DataFrame:
     return merge_into(t["hourly_national"], "hourly_national", backfill_rows(t["feed_archives"], t["stations"]))
 
 
-# Feed -> (stored table, decoder to arrival-stamped candidates, de-duplication key, finisher).
+# Feed -> (stored table, decoder to arrival-stamped candidates, de-duplication key, finisher, order of arrival).
 FEED_JOBS = {
-    "ghcn": ("daily_ghcn", ghcn_candidates, ["station", "date", "element"], ghcn_pivot),
-    "isd": ("hourly_isd", isd_candidates, ["station", "time"], None),
-    "dwd_daily": ("daily_national", dwd_daily_candidates, ["station", "date"], None),
-    "metno": ("hourly_model", metno_candidates, ["station", "time"], None),
+    "ghcn": ("daily_ghcn", ghcn_candidates, ["station", "date", "element"], ghcn_pivot, LATEST_LINE),
+    "isd": ("hourly_isd", isd_candidates, ["station", "time"], None, LATEST_LINE),
+    "dwd_daily": ("daily_national", dwd_daily_candidates, ["station", "date"], None, LATEST_LINE),
+    "metno": ("hourly_model", metno_candidates, ["station", "time"], None, LATEST_FILE),
 }
