@@ -55,7 +55,8 @@ def test_byte_strings_that_started_earlier(spark):
     assert got == set(want)
 
 
-def test_lines_near_an_earlier_line(spark):
+@pytest.mark.parametrize("min_chars", [linededup.MIN_CHARS, 0])
+def test_lines_near_an_earlier_line(spark, min_chars):
     rnd = random.Random(4)
 
     def changed(line):
@@ -70,12 +71,12 @@ def test_lines_near_an_earlier_line(spark):
                   if x.strip(" ")]
     lines.sort()
     want = {at for n, (at, x) in enumerate(lines) if any(
-        x == y or min(len(x), len(y)) >= linededup.MIN_CHARS and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2 for _, y in lines[:n])}
-    found = linededup.repeated_lines(spark, frame(spark, rows)).collect()
+        x == y or min(len(x), len(y)) >= min_chars and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2 for _, y in lines[:n])}
+    found = linededup.repeated_lines(spark, frame(spark, rows), min_chars=min_chars).collect()
     assert {(r.doc_id is not None, r.doc_id or 0, r.row, n) for r in found for n in r.repeated} == want and want
 
     near = {at: [other for other, y in lines if other != at and (
-        x == y or min(len(x), len(y)) >= linededup.MIN_CHARS and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2)] for at, x in lines}
+        x == y or min(len(x), len(y)) >= min_chars and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2)] for at, x in lines}
     root = {}
     for at in near:
         reached = [] if at in root else [at]

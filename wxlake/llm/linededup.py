@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wxlake.llm.components import connected_components
 from wxlake.llm.tables import broadcast_if_small, stored, text_key
 
-MIN_CHARS = 20  # Shorter lines repeat others only exactly: a few edits make a different line of them.
+MIN_CHARS = 20  # By default, shorter lines repeat others only exactly: a few edits make a different line of them.
 BLOCK_LINES = 128
 # An edit changes the counts of at most two characters by one; lines whose counts of these differ by more are not measured.
 COUNTED = "etaoinsrhdlu "
@@ -58,12 +58,12 @@ def segment_keys(line: Column, chars: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def _links(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """Every two distinct lines of at least MIN_CHARS characters that are at most ``edits`` edits apart, once.
+def _links(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Every two distinct lines of at least ``min_chars`` characters that are at most ``edits`` edits apart, once.
 
     Columns: later and earlier (first place and hashes of the line), later_times and earlier_times (its places).
     """
-    lines = lines.where(F.length("line") >= MIN_CHARS)
+    lines = lines.where(F.length("line") >= min_chars)
     measured = lines.select("id1", "id2", "line", F.length("line").alias("chars"))
     filed = measured.select("id1", "id2", F.explode(segment_keys(F.col("line"), F.col("chars"), edits)).alias("at")).select(
         "id1", "id2", "at.*")
@@ -97,12 +97,12 @@ def _links(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int)
     return cells.join(earlier, [*same_cell, similar]).select("later", "later_times", "earlier", "earlier_times").distinct()
 
 
-def _compared(spark: SparkSession, docs: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _compared(spark: SparkSession, docs: DataFrame, edits: int, min_chars: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All lines, the first place and number of places of each distinct one, and the links between these."""
     lines = numbered_lines(docs)
     firsts = stored(spark, lines.groupBy("id1", "id2").agg(
         F.min(F.struct("doc_id", "row", "position", "copy")).alias("first"), F.count("*").alias("times")), "first-lines")
-    return lines, firsts, stored(spark, _links(spark, lines, firsts, edits), "line-links")
+    return lines, firsts, stored(spark, _links(spark, lines, firsts, edits, min_chars), "line-links")
 
 
 def _classes(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def _met_again(lines: DataFrame, firsts: DataFrame, linked: DataFrame, within: s
         "row", "position", again.alias("again"), *columns)
 
 
-def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
+def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2, min_chars: int = MIN_CHARS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): which of its lines repeat an earlier line of the corpus.
 
     Columns: row, doc_id, n_lines (lines that are not blank), repeated (numbers of
@@ -142,7 +142,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> Data
     number, its class and its links.  A class is named by the place of the earliest
     line that can be reached from one similar line to the next; links counts the
     other places in the corpus where an equal or similar line stands.  Lines are ordered by doc_id, then by place; a line repeats an equal
-    earlier one or, if both have at least MIN_CHARS characters, one from which at
+    earlier one or, if both have at least ``min_chars`` characters (0: however short they are), one from which at
     most ``edits`` characters are inserted, deleted or replaced.  Every earlier line counts,
     repeated or not.  NULL and empty texts have no lines; rows that agree in
     doc_id and text are judged as one; more columns are ignored.
@@ -150,7 +150,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> Data
     taking_part = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line: F.trim(line) != "")
     listed = docs.select(text_key().alias("row"), "doc_id",
                          F.when(taking_part.isNull(), 0).otherwise(F.size(taking_part)).alias("n_lines"))
-    lines, firsts, links = _compared(spark, docs, edits)
+    lines, firsts, links = _compared(spark, docs, edits, min_chars)
     root = F.coalesce(*[F.when(F.col(c).isNotNull(), F.struct(
         F.col(f"{c}.doc_id").alias("doc_id"), F.col(f"{c}.row").alias("row"), F.col(f"{c}.position").alias("line"))) for c in ("root", "first")])
     met = _met_again(lines, firsts, _classes(spark, links), "row", class_id=root,
@@ -165,14 +165,14 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> Data
         F.when(F.col("met").isNull(), F.array()).otherwise(classes).alias("classes"))
 
 
-def without_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text`` and ``n_chars``, if there is one, brought up to date.
 
     Exact copies of a text lose the lines that its first copy loses, and so stay
     copies for document-level deduplication to find.  A document made up of
     repeated lines only is left without them, as an empty text or blank lines.
     """
-    lines, firsts, links = _compared(spark, docs, edits)
+    lines, firsts, links = _compared(spark, docs, edits, min_chars)
     late = links.select("later.id1", "later.id2").distinct().withColumn("late", F.lit(True))
     changed = _met_again(lines, firsts, late, "copy").where("again").groupBy(F.col("row").alias("_row")).agg(
         F.collect_set("position").alias("_repeated"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxlake.llm.tables import groups, stored
+from wxlake.llm.tables import broadcast_if_small, groups, stored
 
 BLOCK_TOKENS = 1 << 18
 _BLOCKS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("width", pa.int32()),
@@ -115,11 +115,14 @@ _ENCODERS: dict[int, WordEncoder] = {}
 def token_blocks(docs: DataFrame, definition: str, vocabulary_size: int, end_id: int) -> DataFrame:
     """The corpus of ``docs`` (doc_id, text) as blocks, each document's ids followed by ``end_id``.
 
-    Documents are encoded where they are read; only their ids are dealt out in
-    ranges of doc_id and ordered.  Rows that share a doc_id are ordered by their
-    ids; a NULL doc_id comes first.
+    Documents are encoded where they are read, once; only their ids are dealt out to
+    shards, which are ranges of doc_id, and ordered.  Rows that share a doc_id are
+    ordered by their ids; a NULL doc_id comes first.
     """
     spark, width = docs.sparkSession, id_width(vocabulary_size)
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known = docs.select(F.col("doc_id").cast("double").alias("doc_id"))
+    limits = np.array(known.approxQuantile("doc_id", [i / shards for i in range(1, shards)], 0.1 / shards))
     shared = spark.sparkContext.broadcast(definition)
     key = hash(definition)
 
@@ -131,15 +134,15 @@ def token_blocks(docs: DataFrame, definition: str, vocabulary_size: int, end_id:
             at = 0
             for part in groups(batch.column(1).to_pylist()):
                 ids = [np.concatenate([x, end]) for x in _ENCODERS[key].encode_all(part)]
+                doc_ids = batch.column(0).slice(at, len(part))
+                places = np.array([float("-inf") if i is None else i for i in doc_ids.to_pylist()], np.float64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(part)), pa.array([len(x) for x in ids], pa.int64()),
-                     pa.array([pack(x, width) for x in ids], pa.binary())], ["doc_id", "n", "packed"])
+                    [pa.array(np.searchsorted(limits, places).astype(np.int32)), doc_ids, pa.array([len(x) for x in ids], pa.int64()),
+                     pa.array([pack(x, width) for x in ids], pa.binary())], ["shard", "doc_id", "n", "packed"])
                 at += len(part)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        shard, block, held = TaskContext.get().partitionId(), 0, []
+        shard, block, held = None, 0, []
 
         def full() -> pa.RecordBatch:
             ids = np.concatenate([unpack(p, width, 0, n) for _, n, p in held])
@@ -149,7 +152,11 @@ def token_blocks(docs: DataFrame, definition: str, vocabulary_size: int, end_id:
 
         size = 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            for of, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if of != shard:
+                    if held:
+                        yield full()
+                    shard, block, held, size = of, 0, [], 0
                 held.append(row)
                 size += row[1]
                 if size >= BLOCK_TOKENS:
@@ -159,8 +166,8 @@ def token_blocks(docs: DataFrame, definition: str, vocabulary_size: int, end_id:
             yield full()
 
     encoded = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, n long, packed binary")
-    ordered = stored(spark, encoded, "token-ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "packed")
+        encode, "shard int, doc_id long, n long, packed binary")
+    ordered = encoded.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "packed")
     return ordered.mapInArrow(
         blocks, "shard int, block int, width int, doc_ids array<long>, ends array<long>, packed binary")
 
@@ -191,9 +198,10 @@ def read_documents(blocks: DataFrame) -> DataFrame:
         "shard", F.coalesce(F.sum("shard_size").over(
             Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("shard_start"))
     placed = sizes.withColumn("before", F.coalesce(F.sum("size").over(in_shard), F.lit(0))).select("shard", "block", "before")
-    documents = blocks.join(placed, ["shard", "block"]).mapInArrow(
+    placed = broadcast_if_small(stored(blocks.sparkSession, placed, "block-places"))
+    documents = blocks.join(placed, ["shard", "block"]).select("shard", "block", "width", "doc_ids", "ends", "packed", "before").mapInArrow(
         read, "shard int, before long, doc_id long, at long, n_tokens long, ids_crc32 long")
-    return documents.join(shards, "shard").select(
+    return documents.join(broadcast_if_small(stored(blocks.sparkSession, shards, "shard-places")), "shard").select(
         "doc_id", (F.col("shard_start") + F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
 
 
