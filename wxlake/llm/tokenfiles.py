@@ -64,7 +64,7 @@ class WordEncoder:
     only lower-case it; full stops and commas after it are looked up apart.
     """
 
-    def __init__(self, definition: str, cache_size: int = 1_000_000):
+    def __init__(self, definition: str, cache_size: int = 500_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
