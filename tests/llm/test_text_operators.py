@@ -11,6 +11,7 @@ import pytest
 
 from wxlake.llm import bytebpe, contamination, linededup, pitmanyor, repeats, simhash, tokenfiles, toxicity
 from wxlake.llm.components import connected_components
+from wxlake.llm.tables import crc_remainder
 from pyspark.sql import functions as F
 
 WORDS = [a + b for a in ("th", "er", "on", "é", "st") for b in ("", "an", "re", "ing", "ou")]
@@ -225,6 +226,24 @@ def test_misspelt_insults_are_recognised(spark):
     assert got[1] > 0.5 > got[2] and got[5] > 0.5 and got[3] == got[4] == pytest.approx(0.1, abs=0.01)
 
 
+def test_few_labels_suffice(spark, sf001):
+    """Some 40 toxic examples; texts marked toxic without an insult in them cannot be found, so not all are asked for."""
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = crc_remainder(F.col("doc_id"), 4) == 2
+    model = toxicity.train(*toxicity.training_sample(docs, labels.where(~held_out)))
+    judged = toxicity.with_toxicity(docs.join(labels.where(held_out), "doc_id"), model, "odds").select("toxic", F.col("odds") >= 0.3)
+    found = Counter(map(tuple, judged.collect()))
+    assert found[1, True] >= 0.6 * (found[1, True] + found[1, False]) and found[0, True] <= 0.02 * found[0, False]
+
+
+def test_words_of_one_text_are_no_evidence():
+    """Invented texts: a word that a single toxic text holds says nothing, one that several hold does."""
+    made = [f"{w} and so on" for w in ("plain", "simple", "ordinary", "common", "usual", "normal")] * 4
+    model = toxicity.train([*made, "xylophone idiot", "idiot quartz", "an idiot", "idiot"], np.array([0] * 24 + [1] * 4))
+    alone, several, nothing = model.scores(["xylophone", "idiot", "zebra"])
+    assert alone == pytest.approx(nothing) and several > nothing + 0.1
+
+
 def test_language_model_scores(spark):
     """Frequencies equal a plain count; invented texts whose words follow an order score better than by frequencies."""
     rnd = random.Random(4)

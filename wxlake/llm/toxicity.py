@@ -102,15 +102,34 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
 
 
-def train(texts: list[str | None], toxic: np.ndarray, share: float | None = None, dims: int = 8, rounds: int = 60, warm_rounds: int = 12,
-          rate: float = 2.0, seed: int = 7) -> ToxicityModel:
+def evidence(bag: Bags, text_starts: np.ndarray, toxic: np.ndarray, doubt: float = 2.0) -> np.ndarray:
+    """Per n-gram, how much likelier toxic texts are to hold it than clean ones, as log-odds that are hard to doubt.
+
+    That is the log ratio of the shares of texts with the n-gram, brought closer to 0
+    by ``doubt`` standard errors.  n-grams of a single text say nothing about others: NaN.
+    """
+    held = np.zeros((2, BUCKETS + 1))
+    for start, end, label in zip(text_starts, np.append(text_starts[1:], bag.grams.shape[1]), toxic):
+        held[int(label), np.unique(bag.grams[:, start:end])] += 1
+    texts = np.bincount(toxic.astype(int), minlength=2)
+    ratio = np.log((held[1] + 0.5) / (texts[1] + 1)) - np.log((held[0] + 0.5) / (texts[0] + 1))
+    error = np.sqrt(1 / (held[1] + 0.5) + 1 / (held[0] + 0.5))
+    found = np.sign(ratio) * np.maximum(np.abs(ratio) - doubt * error, 0)
+    found[(held.sum(axis=0) < 2) | (np.arange(BUCKETS + 1) == BUCKETS)] = np.nan
+    return found
+
+
+def train(texts: list[str | None], toxic: np.ndarray, share: float | None = None, dims: int = 8, rounds: int = 20,
+          rate: float = 0.5, start: float = 15.0, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax together by adaptive gradient steps.
 
-    The first rounds read a random passage of each text, later ones the passage
-    that now looks most toxic: in a toxic text that is where the insult is, in a
-    clean one the passage most in need of correction.  The bias is fixed to the
-    odds of ``share``, the part of all labelled texts that is toxic (by default
-    that of the sample), so a passage that says nothing gets that probability.
+    Embeddings start from ``start`` times the evidence for their n-gram, so that few
+    labels suffice; n-grams met in one text only keep none, or a text's own words would
+    be learnt by heart.  Each round reads the passage of each text that now looks
+    most toxic: in a toxic text that is where the insult is, in a clean one the
+    passage most in need of correction.  The bias is fixed to the odds of ``share``,
+    the part of all labelled texts that is toxic (by default that of the sample),
+    so a passage that says nothing gets that probability.
     """
     share = float(np.clip(share if share is not None else np.mean(toxic) if len(texts) else 0.5, 0.001, 0.999))
     bias = np.array([0.0, np.log(share / (1 - share))])
@@ -122,23 +141,22 @@ def train(texts: list[str | None], toxic: np.ndarray, share: float | None = None
         return ToxicityModel(np.zeros(BUCKETS + 1, np.float32), float(bias[1]))
     counts = np.diff(np.append(starts, len(bag.passage_starts)))
     ends = np.append(bag.passage_starts[1:], bag.grams.shape[1])
-    vectors = rng.normal(0, 0.1, (BUCKETS + 1, dims)).astype(np.float32)
-    vectors[BUCKETS] = 0
+    known = evidence(bag, bag.passage_starts[starts], label)
     weights = rng.normal(0, 0.1, (dims, 2))
+    weights[0] = -0.5, 0.5
+    vectors = rng.normal(0, 0.01, (BUCKETS + 1, dims)).astype(np.float32)
+    vectors[:, 0] += start * np.nan_to_num(known)
+    vectors[np.isnan(known)] = 0
     seen_v, seen_w = np.full(vectors.shape, 1e-5, np.float32), np.full(weights.shape, 1e-8)
-    for round_no in range(rounds):
-        if round_no < warm_rounds:
-            chosen = starts + rng.integers(0, counts)
-        else:
-            collapsed = ToxicityModel((vectors @ (weights[:, 1] - weights[:, 0])).astype(np.float32), 0.0)
-            odds = collapsed.passage_odds(bag)
-            top = np.maximum.reduceat(odds, starts)
-            hits = np.flatnonzero(odds == np.repeat(top, counts))
-            chosen = hits[np.searchsorted(hits, starts)]
+    for _ in range(rounds):
+        collapsed = ToxicityModel((vectors @ (weights[:, 1] - weights[:, 0])).astype(np.float32), 0.0)
+        odds = collapsed.passage_odds(bag)
+        hits = np.flatnonzero(odds == np.repeat(np.maximum.reduceat(odds, starts), counts))
+        chosen = hits[np.searchsorted(hits, starts)]
         for part in np.array_split(rng.permutation(len(chosen)), 4):
             spans = [bag.grams[:, bag.passage_starts[c]:ends[c]].ravel() for c in chosen[part]]
-            spans = [s[s < BUCKETS] for s in spans]
-            sizes = np.maximum([len(s) for s in spans], MIN_GRAMS)
+            sizes = np.maximum([np.count_nonzero(s < BUCKETS) for s in spans], MIN_GRAMS)
+            spans = [s[~np.isnan(known[s])] for s in spans]
             grams, row = np.concatenate(spans), np.repeat(np.arange(len(spans)), [len(s) for s in spans])
             mean = np.stack([np.bincount(row, vectors[grams, d], len(spans)) for d in range(dims)], axis=1) / sizes[:, None]
             logits = mean @ weights + bias
