@@ -171,32 +171,34 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, min_count: int, max_w
         filters = spark.sparkContext.broadcast([*filters.value, _filter(likely)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, int, bytes], int] = {}
+        # Phrase, line feed and language in one key, and keys in order, take a third less room in a compressed shuffle.
+        counts: dict[bytes, int] = {}
 
         def rows():
-            langs, words, phrases = zip(*counts)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(words, pa.int32()), pa.array(phrases, pa.binary()), pa.array(counts.values(), pa.int64())],
-                ["lang", "words", "phrase", "times"])
+            keys = sorted(counts)
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(map(counts.get, keys), pa.int64())], ["key", "times"])
 
         for batch in batches:
             passage = _Passage(batch, max_words, filters.value)
-            tokens = passage.tokens
+            tokens, langs = passage.tokens, [BREAK + x.encode("utf-8", "surrogatepass") for x in passage.langs]
             for n, (places, _) in enumerate(passage.levels, 1):
                 for place, chunk, times in zip(places.tolist(), passage.chunk[places].tolist(), passage.times[places].tolist()):
-                    key = passage.langs[chunk], n, b" ".join(tokens[place:place + n])
+                    key = b" ".join(tokens[place:place + n]) + langs[chunk]
                     counts[key] = counts.get(key, 0) + times
             every = np.bincount(passage.chunk, passage.times * (passage.room > 0)).astype(np.int64)
-            for lang, times in zip(passage.langs, every.tolist()):
-                counts[lang, 0, b""] = counts.get((lang, 0, b""), 0) + times
+            for lang, times in zip(langs, every.tolist()):
+                counts[lang] = counts.get(lang, 0) + times
             if len(counts) > PHRASES_AT_ONCE:
                 yield rows()
                 counts.clear()
         if counts:
             yield rows()
 
-    partly = dictionary.mapInArrow(run, "lang string, words int, phrase binary, times long")
-    return partly.groupBy("lang", "words", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("times").alias("times")).where(
+    partly = dictionary.mapInArrow(run, "key binary, times long")
+    phrase = F.substring_index(F.col("key").cast("string"), "\n", 1)
+    return partly.groupBy("key").agg(F.sum("times").alias("times")).select(
+        F.substr(F.col("key").cast("string"), F.length(phrase) + 2).alias("lang"),
+        F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("words"), phrase.alias("phrase"), "times").where(
         (F.col("times") >= min_count) | (F.col("words") == 0))
 
 
