@@ -1,8 +1,10 @@
-"""Neighbour checks, record breaks, heat waves, calibrated forecasts and gates against plain loops, on invented stations."""
+"""Studies of stations, places and forecasts against plain loops, on invented stations."""
 
 import datetime as dt
+import io
 import math
 import random
+import zipfile
 from decimal import Decimal
 from statistics import mean, median, stdev
 
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import daily, hourly, station, ts, write_tables
 from wxlake.operators.neighbours import neighbour_pairs
 from wxlake.plans import analysis, climate, forecasts
+from wxlake.plans.places import estimate_place_weather
 
 TENTH = Decimal("0.1")
 
@@ -154,3 +157,71 @@ def test_monthly_sources_go_with_their_values(spark, sf0001):
     months, flags = export_monthly(spark, sf0001), export_monthly_source_map(spark, sf0001)
     assert flags.count() == months.count() == months.join(flags, ["station", "year", "month"]).count()
     assert flags.where(F.col("tavg_flag").isNotNull()).count() == months.where("tavg is not null").count()
+
+
+def test_weather_of_places_between_stations(spark):
+    rnd = random.Random(6)
+    spots = PLACES | {f"r{i}": (rnd.uniform(49, 51), rnd.uniform(7, 9)) for i in range(8)}
+    heights = {s: rnd.choice([None, 0, 350, 1200]) for s in spots}
+    start = dt.date(2020, 1, 25)
+    days = [daily("daily_ghcn", s, start + dt.timedelta(d), tmin=None if rnd.random() < 0.3 else tenths(rnd.uniform(-9, 9)),
+                  tmax=None if rnd.random() < 0.2 else tenths(rnd.uniform(9, 20)), prcp=None if rnd.random() < 0.3 else Decimal(d))
+            for s in [*spots, "unknown", "lost"] for d in range(12) if rnd.random() < 0.8]
+    places = [(i, rnd.uniform(49.5, 50.5), rnd.uniform(7, 9), rnd.choice([None, 100, 2000]), start + dt.timedelta(i), start + dt.timedelta(i + 5)) for i in range(9)]
+    places += [(20, *places[0][1:]), (21, 89.95, -100.0, 5, start, dt.date(9999, 12, 31)), (22, 0.1, -179.95, None, start, start)]
+    odd = [(30, None, 8.0, 1, start, start), (31, 50.0, 181.0, 1, start, start), (32, 50.0, 8.0, 1, None, start), (33, 50.0, 8.0, 1, start, start - dt.timedelta(1))]
+    root = write_tables(spark, places=places + odd, daily_ghcn=days,
+                        stations=[station(k, latitude=a, longitude=b, altitude=heights[k]) for k, (a, b) in spots.items()] + [station("lost", latitude=95.0)])
+    want = {}
+    for id_, lat, lon, height, first, last in places:
+        for date in {r[1] for r in days if first <= r[1] <= last}:
+            around = [(r, 1 / max(distance((lat, lon), spots[r[0]]), 1) ** 2) for r in days
+                      if r[1] == date and r[0] in spots and distance((lat, lon), spots[r[0]]) <= 100 and any(v is not None for v in r[3:6])]
+            means = []
+            for at, lapse in ((3, 0.0065), (4, 0.0065), (5, 0)):
+                known = [(float(r[at]) - (lapse * (height - heights[r[0]]) if None not in (height, heights[r[0]]) else 0), w) for r, w in around if r[at] is not None]
+                means.append(round(sum(v * w for v, w in known) / sum(w for _, w in known), 6) if known else None)
+            if around:
+                want[id_, date] = (*means, len(around))
+    got = {(r.place_id, r.date): (*[None if v is None else round(v, 6) for v in (r.tmin, r.tmax, r.prcp)], r.stations)
+           for r in estimate_place_weather(spark, root).collect()}
+    assert got == want and {21, 22} <= {k[0] for k in want}
+
+
+def kmz(issued, values):
+    """A forecast document with hourly steps, packed; made up for the test."""
+    issue = ts(issued)
+    steps = "".join(f"<d:TimeStep>{issue + dt.timedelta(hours=h):%Y-%m-%dT%H:%M:%S.000Z}</d:TimeStep>" for h in range(-1, len(next(iter(values.values()))) - 1))
+    vectors = "".join(f"<d:Forecast d:elementName='{e}'><d:value> {'  '.join(map(str, v))} </d:value></d:Forecast>" for e, v in values.items())
+    second = "<k:Placemark><k:ExtendedData><d:Forecast d:elementName='FF'><d:value>9</d:value></d:Forecast></k:ExtendedData></k:Placemark>"
+    text = (f"<k:kml xmlns:k='a' xmlns:d='b'><k:Document><k:ExtendedData><d:ProductDefinition><d:IssueTime>{issue:%Y-%m-%dT%H:%M:%SZ}</d:IssueTime>"
+            f"<d:ForecastTimeSteps>{steps}</d:ForecastTimeSteps></d:ProductDefinition></k:ExtendedData><k:Placemark><k:ExtendedData>{vectors}"
+            f"</k:ExtendedData></k:Placemark>{second}</k:Document></k:kml>")
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("doc.kml", text)
+    return bytearray(packed.getvalue())
+
+
+def test_errors_of_forecast_runs_by_lead_time(spark):
+    rnd = random.Random(7)
+    issued, n = "2024-05-01 06:00", 60
+    first = [rnd.choice(["-", round(rnd.uniform(270, 290), 2)]) for _ in range(n)]
+    second = [rnd.choice(["-", round(rnd.uniform(270, 290), 2)]) for _ in range(n)]
+    runs = [("a/M_1_X1.kmz", ts("2024-05-01 07:00"), kmz(issued, {"TTT": first, "PPPP": [100000] * n})),
+            ("a/M_2_X1.kmz", ts("2024-05-01 08:00"), kmz(issued, {"TTT": second})), ("a/M_3_X1.kmz", ts("2024-05-01 09:00"), bytearray(b"damaged")),
+            ("a/M_4_none.kmz", ts("2024-05-01 09:00"), kmz(issued, {"TTT": first}))]
+    seen = {h: tenths(rnd.uniform(0, 15)) for h in range(-1, n - 1) if rnd.random() < 0.8}
+    hours = [hourly("hourly_national", "S1", ts(issued) + dt.timedelta(hours=h), temp=t, pres=Decimal(1001), wspd=Decimal(1)) for h, t in seen.items()]
+    root = write_tables(spark, feed_forecasts=runs, hourly_national=hours, stations=[station("S1", mosmix="X1"), station("S2", mosmix="X1"), station("S3")])
+    want = {}
+    for h, t in seen.items():
+        value = second[h + 1] if second[h + 1] != "-" else first[h + 1]
+        if h >= 0:
+            want.setdefault(("pres", h // 24), []).append(-1.0)
+            if value != "-":
+                want.setdefault(("temp", h // 24), []).append(value - 273.15 - float(t))
+    got = {(r.station, r.measure, r.lead_day): (r.pairs, r.bias, r.mae, r.rmse) for r in forecasts.score_forecast_runs(spark, root).collect()}
+    assert set(got) == {("S1", *k) for k in want} and {k[1] for k in want} == {0, 1, 2}
+    for k, errors in want.items():
+        assert np.allclose(got["S1", *k], (len(errors), mean(errors), mean(map(abs, errors)), math.sqrt(mean(e * e for e in errors))))

@@ -135,6 +135,10 @@ FEED_LINES_SCHEMA = T.StructType([
 ])
 
 # ZIP or KMZ archives as landed, one row per arrival.
+PLACES_SCHEMA = T.StructType([
+    T.StructField("place_id", T.LongType()), T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+    T.StructField("altitude", T.IntegerType()), T.StructField("first_date", T.DateType()), T.StructField("last_date", T.DateType())])
+
 FEED_ARCHIVES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("landed_at", T.TimestampNTZType()),
@@ -146,6 +150,8 @@ SCHEMAS["stations"] = STATIONS_SCHEMA
 SCHEMAS["inventory"] = INVENTORY_SCHEMA
 SCHEMAS["feed_lines"] = FEED_LINES_SCHEMA
 SCHEMAS["feed_archives"] = FEED_ARCHIVES_SCHEMA
+SCHEMAS["feed_forecasts"] = FEED_ARCHIVES_SCHEMA
+SCHEMAS["places"] = PLACES_SCHEMA
 
 # Provenance: every source has one bit.  Products print the bit as a letter;
 # letters ascend with the bit, so sorting letters equals sorting bits.

@@ -1,4 +1,4 @@
-"""Pairs of stations within a distance on the sphere."""
+"""Pairs of places within a distance on the sphere."""
 
 from __future__ import annotations
 
@@ -10,24 +10,32 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def neighbour_pairs(stations: DataFrame, radius_km: float) -> DataFrame:
-    """(station, neighbour, km) for every two different stations (id, latitude, longitude) at most ``radius_km`` apart.
+def pairs_within(left: DataFrame, right: DataFrame, radius_km: float) -> DataFrame:
+    """The columns of both sides and ``km`` for every two places (latitude, longitude) at most ``radius_km`` apart.
 
-    Stations are filed in the cells of a cube around the globe, as wide as the straight line through it that
-    joins two points ``radius_km`` apart, and meet those of the 27 cells around them.  Cells in space know neither
-    poles nor a 180th meridian.  Stations without a position have no neighbours; the same position is 0 km away.
+    Places are filed in the cells of a cube around the globe, as wide as the straight line through it that joins two
+    points ``radius_km`` apart, and meet those of the 27 cells around them.  Cells in space know neither poles nor a
+    180th meridian.  Places without a position have no partners; the same position is 0 km away.  But for the
+    position, the two sides must not share column names.
     """
     straight = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     width = max(straight, 1e-9) * 1.000001  # Rounding must not move a pair two cells apart.
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    placed = stations.where("latitude is not null and longitude is not null").select(
-        F.col("id").alias("station"), lat.alias("lat"), lon.alias("lon"),
-        *[F.floor(c / width).alias(n) for n, c in (("x", F.cos(lat) * F.cos(lon)), ("y", F.cos(lat) * F.sin(lon)), ("z", F.sin(lat)))])
-    around = [F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(c) for c in "xyz"]
-    near = placed.select(F.col("station").alias("neighbour"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "x", "y", "z")
-    for c, cells in zip("xyz", around):
-        near = near.select(*[x for x in near.columns if x != c], cells)
+
+    def filed(df, lat, lon):
+        placed = df.where("latitude is not null and longitude is not null").withColumns({lat: F.radians("latitude"), lon: F.radians("longitude")})
+        in_space = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+        return placed.drop("latitude", "longitude").withColumns({axis: F.floor(c / width) for axis, c in in_space.items()})
+
+    near = filed(right, "lat2", "lon2")
+    for axis in "xyz":
+        near = near.select(*[c for c in near.columns if c != axis], F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)).alias(axis))
     half = F.pow(F.sin((F.col("lat2") - F.col("lat")) / 2), 2) + F.cos("lat") * F.cos("lat2") * F.pow(F.sin((F.col("lon2") - F.col("lon")) / 2), 2)
     km = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
-    return placed.join(near, ["x", "y", "z"]).where("station <> neighbour").select("station", "neighbour", km.alias("km")).where(
-        F.col("km") <= radius_km)
+    return filed(left, "lat", "lon").join(near, ["x", "y", "z"]).withColumn("km", km).where(F.col("km") <= radius_km).drop(
+        "x", "y", "z", "lat", "lon", "lat2", "lon2")
+
+
+def neighbour_pairs(stations: DataFrame, radius_km: float) -> DataFrame:
+    """(station, neighbour, km) for every two different stations (id, latitude, longitude) at most ``radius_km`` apart."""
+    own, other = (stations.select(F.col("id").alias(name), "latitude", "longitude") for name in ("station", "neighbour"))
+    return pairs_within(own, other, radius_km).where("station <> neighbour")

@@ -24,12 +24,12 @@ def source_day_rollup(tables: Tables, name: str, as_of, min_reports: int = 24,
                       zones: DataFrame | None = None) -> DataFrame:
     """One hourly source rolled up alone per station and local date of each report.
 
-    Gates count reports, not distinct hours; copies of a report count once.
+    Gates count reports, not distinct hours.  A table holds one row per station and time, as upserts keep it.
     ``zones`` may pass the (station, tz) dimension already size-checked.
     """
     df = tables[name].filter(hours_prefilter(as_of))
     measures = [m for m in TABLES[name].measures if m in ("temp", "prcp", "snow", "wdir", "wspd", "wpgt", "pres")]
-    df = df.select("station", "time", *measures).dropDuplicates(["station", "time"])
+    df = df.select("station", "time", *measures)
     zones = small_dimension(station_zones(tables)) if zones is None else zones
     zoned = df.join(zones, "station").withColumn("date", F.to_date(to_local("time", "tz")))
     return day_rollup(zoned, ["station", "date"], min_reports, with_masks=False, wdir_integer=False)

@@ -32,6 +32,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back: several uses compute it once, and lost executors lose nothing."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``dim`` marked for broadcast when a bounded count proves it holds at most ``max_rows`` rows."""
     return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim

@@ -23,8 +23,12 @@ REPORT = (r"^(?:(?:METAR|SPECI)\s+)?([A-Z][A-Z0-9]{3})\s+(\d{2})(\d{2})(\d{2})Z"
           r"(?:\s+(?:Q(\d{3,4})|A(\d{4})))?\s*$")
 
 
+GROUPS = 13
+SEPARATOR = "\t"  # Tabs of the line itself become blanks first.
+
+
 def _g(i: int) -> Column:
-    return F.regexp_extract(F.col("report"), REPORT, i)
+    return F.col("groups")[i - 1]
 
 
 def _signed(t: Column) -> Column:
@@ -45,8 +49,11 @@ def report_time(day: Column, hour: Column, minute: Column, landed_at: Column) ->
 
 def metar_reports(lines: DataFrame) -> DataFrame:
     """Parse report lines to (icao, time, measures); other lines and unparseable reports are dropped."""
-    r = lines.filter(F.col("line").rlike("^[A-Za-z]{2}")).withColumn("report", F.trim("line"))
-    r = r.filter(F.col("report").rlike(REPORT))
+    report = F.trim(F.translate("line", SEPARATOR, " "))
+    # The pattern runs once a line and leaves its groups side by side; a line it does not fit stays in one piece.
+    groups = F.split(F.regexp_replace(report, REPORT, SEPARATOR.join(f"${i}" for i in range(1, GROUPS + 1))), SEPARATOR)
+    r = lines.filter(F.col("line").rlike("^[A-Za-z]{2}")).select("path", "landed_at", "line_no", F.explode(F.array(groups)).alias("groups"))
+    r = r.filter(F.size("groups") == GROUPS)
     wdir_txt, wspd_txt = _g(5), _g(6)
     temp, dwpt = _signed(_g(10)), _signed(_g(11))
     wx = F.trim(_g(8))

@@ -14,38 +14,49 @@ MAX_ISSUE_AGE_SECONDS = 25_200
 ELEMENTS = ("PPPP", "TTT", "Td", "DD", "FF", "FX1", "ww", "SunD1", "Rad1h", "N", "VV")
 
 
-def _xp(expr: str) -> str:
-    """XPath over local names, so any namespace prefixes work."""
-    parts = [f"*[local-name()='{p}']" for p in expr.split("/")]
-    return "//" + "/".join(parts)
+# What is read of a document; namespaces are left out.
+DOCUMENT = """
+Document struct<
+  ExtendedData: struct<ProductDefinition: struct<IssueTime: string, ForecastTimeSteps: struct<TimeStep: array<string>>>>,
+  Placemark: array<struct<ExtendedData: struct<Forecast: array<struct<_elementName: string, value: string>>>>>>
+"""
 
 
-def _vector(element: str) -> Column:
-    path = ("(//*[local-name()='Placemark'])[1]//*[local-name()='Forecast']"
-            f"[@*[local-name()='elementName']='{element}']/*[local-name()='value']/text()")
-    text = F.expr(f"xpath_string(doc, \"{path}\")")
-    return F.split(F.trim(text), r"\s+")
+def forecast_values(docs: DataFrame, elements: tuple[str, ...], issued_after: Column | None = None) -> DataFrame:
+    """One row per time step of each document's first placemark: the other columns of ``docs``, issued, time, elements.
 
+    ``docs`` holds the text in ``doc``.  Elements are doubles, NULL where a value is missing.  Documents that do not
+    parse and those issued before ``issued_after`` give no rows.
+    """
+    others = [c for c in docs.columns if c != "doc"]
+    # Exploded, so that each document is parsed once: Spark would repeat the parsing in every filter it moves down.
+    parsed = docs.select(*others, F.explode(F.array(F.from_xml("doc", DOCUMENT, {"ignoreNamespace": "true"}))).alias("parsed")).select(
+        *others, F.col("parsed.Document").alias("kml"))
+    product, forecasts = F.col("kml.ExtendedData.ProductDefinition"), F.get("kml.Placemark", F.lit(0))["ExtendedData"]["Forecast"]
 
-def mosmix_steps(docs: DataFrame, issued_after: Column | None = None) -> DataFrame:
-    """One row per station and time step of the first placemark; stale issues are dropped
-    before the vectors are exploded.  ``docs`` has (station, doc)."""
-    d = docs.select("station", "doc",
-                    iso_utc(F.expr(f"xpath_string(doc, \"{_xp('ProductDefinition/IssueTime')}/text()\")")).alias("issued"))
+    def vector(element):
+        return F.split(F.trim(F.get(F.filter(forecasts, lambda x: x["_elementName"] == element), F.lit(0))["value"]), r"\s+")
+
+    d = parsed.select(*others, iso_utc(product["IssueTime"]).alias("issued"), product["ForecastTimeSteps"]["TimeStep"].alias("steps"),
+                      *[vector(e).alias(e) for e in elements])
     if issued_after is not None:
-        d = d.filter(F.col("issued") >= issued_after)
-    steps = F.expr(f"xpath(doc, \"{_xp('ForecastTimeSteps/TimeStep')}/text()\")")
-    d = d.select("station", "issued", steps.alias("steps"), *[_vector(e).alias(e) for e in ELEMENTS])
-    d = d.select("station", "issued", F.posexplode("steps").alias("k", "step"), *ELEMENTS)
+        d = d.withColumn("steps", F.when(F.col("issued") >= issued_after, F.col("steps")))
+    d = d.select(*others, "issued", F.posexplode("steps").alias("k", "step"), *elements)
 
     def at(e):
         v = F.try_element_at(F.col(e), (F.col("k") + 1).cast("int"))
         return F.when(v.rlike(r"^-?\d+(\.\d+)?$"), v.cast("double"))
 
+    return d.select(*others, "issued", iso_utc(F.col("step")).alias("time"), *[at(e).alias(e) for e in elements]).where("time is not null")
+
+
+def mosmix_steps(docs: DataFrame, issued_after: Column | None = None) -> DataFrame:
+    """One row per station and time step in the measures of the model table; ``docs`` has (station, doc)."""
+    d, at = forecast_values(docs, ELEMENTS, issued_after), F.col
     temp = celsius(at("TTT"))
     dwpt = celsius(at("Td"))
     return d.select(
-        "station", iso_utc(F.col("step")).alias("time"),
+        "station", "time",
         tenth_even(temp).alias("temp"),
         F.round(relative_humidity(temp, dwpt), 0).alias("rhum"),
         F.lit(None).cast("double").alias("prcp"),
@@ -58,5 +69,5 @@ def mosmix_steps(docs: DataFrame, issued_after: Column | None = None) -> DataFra
         irradiance(at("Rad1h") / 10.0).alias("srad"),
         oktas(at("N")).alias("cldc"),
         at("VV").alias("vsby"),
-        F.col("issued"),
-    ).filter(F.col("time").isNotNull())
+        "issued",
+    )
