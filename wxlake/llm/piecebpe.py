@@ -13,7 +13,8 @@ import re
 from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -81,13 +82,16 @@ class PieceBpe:
                 self.contents[i] = p.piece.replace(SPACE, " ").encode()
             elif p.type == kinds.UNKNOWN:
                 self.contents[i] = model.trainer_spec.unk_surface.encode()
+        # Characters a piece stands for, and which pieces are bytes, or bytes within a character.
+        self.lengths = np.array([len(p.piece) for p in model.pieces], np.int64)
+        self.follows, self.is_byte = np.zeros(len(self.lengths) + 1, bool), np.zeros(len(self.lengths), bool)
+        self.follows[self.byte_ids[0x80:0xC0]], self.is_byte[self.byte_ids] = True, True
         self.map = CharacterMap(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
         self.prefix, self.squeeze = spec.add_dummy_prefix, spec.remove_extra_whitespaces
         # Where no piece has a space after another character, words are merged independently of each other.
         apart = all(SPACE not in p.lstrip(SPACE) for p in plain)
         self.split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)").findall
         self.known: dict[str, tuple[int, ...]] = {}
-        self.sizes: dict[str, tuple[int, ...]] = {}
 
     def normalize(self, text: str) -> tuple[str, np.ndarray]:
         """The text that is cut into pieces, and the byte of ``text`` where each of its characters, and its end, begins."""
@@ -126,7 +130,7 @@ class PieceBpe:
     def _merged(self, segment: str) -> list[str]:
         """Merge the neighbours with the highest score, the first of several, until none are a piece together."""
         scores, parts = self.scores.get, list(segment)
-        pairs = [scores(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        pairs = list(map(scores, map(add, parts, parts[1:]), repeat(NEVER)))
         while pairs and (best := max(pairs)) > NEVER:
             at = pairs.index(best)
             parts[at] += parts.pop(at + 1)
@@ -163,14 +167,21 @@ class PieceBpe:
         return filter(None, parts)
 
     def _learn(self, segment: str) -> None:
-        """Keep the ids of a segment's pieces, and their sizes in characters."""
-        ids, sizes = [], []
-        for part in self._merged(segment) if len(segment) < LONG else self._merged_long(segment):
-            known = self.ids.get(part)
-            data = b"" if known is not None else part.encode("utf-8", "surrogatepass")
-            ids.extend([self.byte_ids[b] for b in data] if data else [known])
-            sizes.extend([0] * (len(data) - 1) + [1] if data else [len(part)])
-        self.known[segment], self.sizes[segment] = tuple(ids), tuple(sizes)
+        """Keep the ids of a segment's pieces."""
+        parts = list(self._merged(segment) if len(segment) < LONG else self._merged_long(segment))
+        ids = tuple(map(self.ids.get, parts))
+        if None in ids:
+            ids = tuple(chain.from_iterable(
+                [i] if i is not None else [self.byte_ids[b] for b in p.encode("utf-8", "surrogatepass")] for i, p in zip(ids, parts)))
+        self.known[segment] = ids
+
+    def _sizes(self, ids: list[int]) -> np.ndarray:
+        """How many characters each piece stands for: of a character written in bytes, its last byte counts."""
+        at = np.array(ids, np.int64)
+        sizes, single = self.lengths[at], self.is_byte[at]
+        if single.any():
+            sizes[single] = ~self.follows[np.append(at[1:], -1)][single]
+        return sizes
 
     def encode(self, text: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
         """Ids of the pieces of a whole text, and where the bytes of each begin and end in it.  NULL has none.
@@ -183,12 +194,11 @@ class PieceBpe:
         if missing:
             if len(self.known) + len(missing) > CACHE_SIZE:
                 self.known.clear()
-                self.sizes.clear()
                 missing = set(segments)
             for segment in missing:
                 self._learn(segment)
         ids = list(chain.from_iterable(map(self.known.__getitem__, segments)))
-        sizes = np.fromiter(chain.from_iterable(map(self.sizes.__getitem__, segments)), np.int64, len(ids))
+        sizes = self._sizes(ids)
         ends = np.cumsum(sizes)
         return ids, origins[ends - sizes], origins[ends]
 
