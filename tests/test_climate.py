@@ -15,6 +15,7 @@ from tests.helpers import daily, hourly, station, ts, write_tables
 from wxlake.operators.neighbours import neighbour_pairs
 from wxlake.plans import analysis, climate, forecasts
 from wxlake.plans.places import estimate_place_weather
+from wxlake.sources.tables import read_table
 
 TENTH = Decimal("0.1")
 
@@ -225,3 +226,29 @@ def test_errors_of_forecast_runs_by_lead_time(spark):
     assert set(got) == {("S1", *k) for k in want} and {k[1] for k in want} == {0, 1, 2}
     for k, errors in want.items():
         assert np.allclose(got["S1", *k], (len(errors), mean(errors), mean(map(abs, errors)), math.sqrt(mean(e * e for e in errors))))
+
+
+def test_world_index_weighs_cells_by_area(spark):
+    rnd = random.Random(8)
+    spots = {"a": (50.0, 8.0), "b": (54.9, 5.0), "c": (55.0, 8.0), "top": (90.0, 1.0), "dateline": (-12.0, 180.0), "west": (-12.0, -180.0),
+             "bottom": (-90.0, 0.0), "young": (0.0, 0.0)}
+    cells = {"a": (10, 1), "b": (10, 1), "c": (11, 1), "top": (17, 0), "dateline": (-3, -36), "west": (-3, -36), "bottom": (-18, 0), "young": (0, 0)}
+    values = {(s, y, m): tenths(rnd.uniform(-20, 20)) for s in [*spots, "lost", "unknown"] for y in range(1970 if s == "young" else 1955, 1995)
+              for m in (1, 7) if rnd.random() < 0.8 and not (s == "young" and y in range(1976, 1991))}
+    stations = [station(s, latitude=a, longitude=b) for s, (a, b) in spots.items()] + [station("lost", longitude=None)]
+    table = read_table(spark, write_tables(spark, stations=stations), "stations")
+    want = {}
+    for y in range(1955, 1995):
+        for m in (1, 7):
+            found = {}
+            for s, cell in cells.items():
+                normal = [float(v) for (t, u, n), v in values.items() if (t, n) == (s, m) and 1961 <= u <= 1990]
+                if (s, y, m) in values and len(normal) >= 15:
+                    found.setdefault(cell, []).append(float(values[s, y, m]) - mean(normal))
+            area = {c: math.cos(math.radians(5 * c[0] + 2.5)) for c in found}
+            if found:
+                want[y, m] = (round(sum(area[c] * mean(v) for c, v in found.items()) / sum(area.values()), 9), len(found), sum(map(len, found.values())))
+    for shift in (0, 30):
+        rows = [(*k, v + shift) for k, v in values.items()] + [("a", 1900, 1, None)]
+        months = spark.createDataFrame(rows, "station string, year int, month int, tavg decimal(4,1)")
+        assert {(r.year, r.month): (round(r.anomaly, 9), r.cells, r.stations) for r in climate.temperature_index(months, table, 15).collect()} == want

@@ -1,4 +1,4 @@
-"""Studies of the daily and monthly products: faulty values, breaks in a record, heat waves."""
+"""Studies of the daily and monthly products: faulty values, breaks in a record, heat waves, world temperature."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wxlake.operators.neighbours import neighbour_pairs
 from wxlake.plans.daily import export_daily
 from wxlake.plans.monthly import export_monthly, export_normals
-from wxlake.session import work_dir
+from wxlake.session import join_dimension, work_dir
 from wxlake.sources.tables import Tables
 
 CHECKED_MEASURES = ("tmin", "tmax")
@@ -91,3 +91,34 @@ def detect_heat_waves(spark: SparkSession, root: str, as_of=None, period: tuple[
     """Each station's unbroken runs of days far warmer than the normal of their calendar month."""
     normals = export_normals(spark, root, as_of).where((F.col("start") == period[0]) & (F.col("end") == period[1]) & F.col("tmax").isNotNull())
     return hot_runs(export_daily(spark, root, as_of).select("station", "date", "tmax"), normals, margin, min_days)
+
+
+CELL_DEGREES = 5
+
+
+def temperature_index(months: DataFrame, stations: DataFrame, min_years: int, period: tuple[int, int] = (1961, 1990)) -> DataFrame:
+    """World mean of the departures of ``months`` (station, year, month, tavg) from each station's normals over ``period``.
+
+    Stations first share a cell of five by five degrees, and cells count by their area, so crowded regions weigh no
+    more than others.  Stations without a position on Earth, and calendar months with fewer than ``min_years`` values
+    in the period, are left out.
+    """
+    placed = stations.where("latitude between -90 and 90 and longitude between -180 and 180").select(
+        F.col("id").alias("station"),
+        F.least(F.floor(F.col("latitude") / CELL_DEGREES), F.lit(90 // CELL_DEGREES - 1)).alias("row"),
+        F.when(F.col("longitude") < 180, F.floor(F.col("longitude") / CELL_DEGREES)).otherwise(-180 // CELL_DEGREES).alias("column"))
+    within = F.when(F.col("year").between(*period), F.col("tavg").cast("double"))
+    season = Window.partitionBy("station", "month")
+    known = months.where("tavg is not null").select(
+        "station", "year", "month", "tavg", F.count(within).over(season).alias("years"), F.avg(within).over(season).alias("normal"))
+    departures = known.where(F.col("years") >= min_years).withColumn("anomaly", F.col("tavg").cast("double") - F.col("normal"))
+    cells = join_dimension(departures, placed, "station").groupBy("year", "month", "row", "column").agg(
+        F.avg("anomaly").alias("anomaly"), F.count("*").alias("stations"))
+    area = F.cos(F.radians((F.col("row") + 0.5) * CELL_DEGREES))
+    return cells.groupBy("year", "month").agg((F.sum(F.col("anomaly") * area) / F.sum(area)).alias("anomaly"),
+                                              F.count("*").cast("int").alias("cells"), F.sum("stations").cast("int").alias("stations"))
+
+
+def build_temperature_index(spark: SparkSession, root: str, as_of=None, min_years: int = 15) -> DataFrame:
+    """How much warmer than in 1961 to 1990 the world's stations were, month by month."""
+    return temperature_index(export_monthly(spark, root, as_of).select("station", "year", "month", "tavg"), Tables(spark, root)["stations"], min_years)
