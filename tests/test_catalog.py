@@ -83,3 +83,18 @@ def test_temperature_quantiles_within_rank_bound(spark, sf001):
             k = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - k) for r in ranks) <= 0.01 * n, (key, q, v)
+
+
+def test_product_coverage_ignores_forecasts(spark):
+    from wxlake.plans.inventory import product_coverage
+
+    d = dt.date
+    days = spark.createDataFrame([
+        ("A", d(2020, 1, 1), 1.0, "G", None, None), ("A", d(2020, 1, 2), 1.0, "G", 2.0, "B"), ("A", d(2020, 1, 5), 1.0, "C", None, None),
+        ("A", d(2020, 1, 9), None, None, None, None), ("A", d(2020, 1, 8), 1.0, "DG", None, None), ("model", d(2020, 1, 1), 1.0, "G", None, None),
+    ], "station string, date date, tmin double, tmin_flag string, tmax double, tmax_flag string")
+    months = spark.createDataFrame([("A", 2019, 12, 1.0, "A"), ("A", 2020, 2, 1.0, "B"), ("A", 2020, 3, 1.0, "DI"), ("model", 2020, 1, 1.0, "I")],
+                                   "station string, year int, month int, tavg double, tavg_flag string")
+    normals = spark.createDataFrame([("A", 1961, 1990, 1, 1.0), ("A", 1991, 2020, 1, 1.0)], "station string, start int, end int, month int, tmax double")
+    got = {(r.station, r.mode): (r.start, r.end) for r in product_coverage(days, months, normals).collect()}
+    assert got == {("A", "D"): (d(2020, 1, 2), d(2020, 1, 5)), ("A", "M"): (d(2019, 12, 1), d(2020, 2, 1)), ("A", "N"): (d(1961, 1, 1), d(2020, 12, 31))}
