@@ -56,6 +56,18 @@ def test_byte_strings_that_started_earlier(spark):
     assert got == set(want)
 
 
+def test_long_runs_are_equal_only_as_a_whole():
+    """Bytes made up around one string of least hash, so that all their windows form a single run."""
+    rnd = np.random.default_rng(8)
+    noise = rnd.integers(0, 256, 300_000).astype(np.uint8)
+    at = repeats.string_hashes(noise, repeats.GRAM).argmin()
+    data = np.concatenate([part for _ in range(8) for part in (noise[at:at + repeats.GRAM], rnd.integers(0, 256, 30).astype(np.uint8))])
+    other = data.copy()
+    other[len(data) // 2 - 10] ^= 1
+    (_, (a,), (first,), (last,), _), (_, (b,), _, _, _) = (repeats.window_runs(x, 100) for x in (data, other))
+    assert last - first > 200 and a != b
+
+
 @pytest.mark.parametrize("min_chars", [linededup.MIN_CHARS, 0])
 def test_lines_near_an_earlier_line(spark, min_chars):
     rnd = random.Random(4)

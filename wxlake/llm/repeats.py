@@ -3,8 +3,8 @@
 Every window of ``length`` bytes belongs to the smallest hash among its 32-byte
 strings, so equal windows belong to equal hashes wherever they stand.  A text
 thus falls into short runs of windows, one row each.  Runs whose hash is unique
-hold nothing repeated; runs that are equal as a whole are settled by their first
-occurrence; only the rest is compared window by window.
+hold nothing repeated, and a run that equals an earlier one as a whole repeats all
+its windows.  Only first occurrences that share a hash are compared window by window.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxlake.llm.tables import stored, text_key
@@ -63,10 +63,14 @@ def window_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     places = np.flatnonzero(_sliding(around, span, np.maximum) == grams)
     twice = places[:-1][grams[places[1:]] == grams[places[:-1]]]
     inner = np.searchsorted(twice, first) < np.searchsorted(twice, last + span)
-    # A run's bytes are covered by its first and last window unless it is longer than a window; then it is an inner one.
+    # A run's bytes are covered by its first and last window unless it is longer than a window.
     windows = string_hashes(data, length)
     content = _mix(_mix(windows[first], windows[last]), (last - first).astype(np.uint64))
-    return least[first], content, first, last, inner | (last - first > length)
+    long = last - first > length
+    for i in np.flatnonzero(long):
+        between = windows[first[i]:last[i]:length]
+        content[i] += _mix(between, np.arange(len(between), dtype=np.uint64)).sum(dtype=np.uint64)
+    return least[first], content, first, last, inner | long
 
 
 def _bytes(text: str | None) -> bytes:
@@ -74,7 +78,11 @@ def _bytes(text: str | None) -> bytes:
 
 
 def repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = 100) -> DataFrame:
-    """(row, covers): per text the window starts, as ranges (first, last), that repeat an earlier window."""
+    """(row, covers): per text the window starts that repeat an earlier window.
+
+    Covers are ranges (first, last, some): all starts of a range if ``some`` is NULL, else those whose bit,
+    counted from ``first``, is set in it.
+    """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column(2)):
@@ -88,33 +96,38 @@ def repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
                          pa.array(inner)], ["row", "doc_id", "gram", "content", "first", "last", "inner"])
 
     keyed = docs.select(text_key().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-    found = stored(spark, keyed.mapInArrow(
-        runs, "row long, doc_id long, gram long, content long, first int, last int, inner boolean"), "window-runs")
-    groups = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"),
-                                       F.max("inner").alias("any_inner")).where("n > 1 or any_inner")
-    shared = stored(spark, found.join(groups.select("gram", (F.col("any_inner") | (F.col("low") != F.col("high"))).alias("mixed")),
-                                      "gram"), "shared-runs")
     place = F.struct("doc_id", "row", "first")
-    whole = shared.where("not mixed")
-    settled = whole.join(whole.groupBy("gram").agg(F.min(place).alias("original")), "gram").where(
-        ~place.eqNullSafe(F.col("original"))).select("row", "first", "last")
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = keyed.mapInArrow(runs, "row long, doc_id long, gram long, content long, first int, last int, inner boolean")
+    # One shuffle brings equal hashes together; what is unique goes no further.
+    gram, whole = Window.partitionBy("gram"), Window.partitionBy("gram", "content")
+    shared = found.select("*", F.count("*").over(gram).alias("n"), (
+        F.max("inner").over(gram) | (F.min("content").over(gram) != F.max("content").over(gram))).alias("mixed")).where("n > 1 or mixed")
+    runs_left = stored(spark, shared.select("row", "gram", "first", "last", "mixed", (~place.eqNullSafe(F.min(place).over(whole))).alias(
+        "settled")).where("settled or mixed").drop("mixed"), "shared-runs")
+    settled = runs_left.where("settled").select("row", "first", "last", F.lit(None).cast("long").alias("some"))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, doc_id, text, ranges in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = string_hashes(np.frombuffer(_bytes(text), dtype=np.uint8), length)
-                starts = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges]))
+                data, n = _bytes(text), len(ranges)
+                first = [r["first"] for r in ranges]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), row)), pa.array([doc_id] * len(starts), pa.int64()),
-                     pa.array(hashes[starts].view(np.int64)), pa.array(starts.astype(np.int32))], ["row", "doc_id", "window", "first"])
-
-    open_runs = shared.where("mixed").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    single = stored(spark, keyed.join(open_runs, "row").select("row", "doc_id", "text", "ranges").mapInArrow(
-        windows, "row long, doc_id long, window long, first int"), "single-windows")
-    originals = single.groupBy("window").agg(F.count("*").alias("n"), F.min(place).alias("original")).where("n > 1").drop("n")
-    later = single.join(originals, "window").where(~place.eqNullSafe(F.col("original"))).select(
-        "row", "first", F.col("first").alias("last"))
-    return settled.union(later).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("covers"))
+                    [pa.array([row] * n, pa.int64()), pa.array([doc_id] * n, pa.int64()), pa.array([r["gram"] for r in ranges], pa.int64()),
+                     pa.array(first, pa.int32()), pa.array([data[r["first"]:r["last"] + length] for r in ranges], pa.binary())],
+                    ["row", "doc_id", "gram", "start", "part"])
+
+    open_runs = runs_left.where("not settled").groupBy("row").agg(F.collect_list(F.struct("gram", "first", "last")).alias("ranges"))
+    # Equal windows have equal hashes, so the bytes of a run travel once and its windows are told apart where they arrive.
+    single = keyed.join(open_runs, "row").select("row", "doc_id", "text", "ranges").mapInArrow(
+        parts, "row long, doc_id long, gram long, start int, part binary").repartition("gram").select(
+        "*", F.explode(F.sequence(F.lit(0), F.length("part") - length)).alias("k")).select(
+        "row", "doc_id", "gram", (F.col("start") + F.col("k")).alias("first"), F.xxhash64(F.substring("part", F.col("k") + 1, F.lit(length))).alias("window"))
+    again = single.select("row", "gram", "first", (~place.eqNullSafe(F.min(place).over(Window.partitionBy("gram", "window")))).alias("again"))
+    block = F.col("first") - F.col("first") % 64
+    later = again.where("again").groupBy("gram", "row", block.alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, first % 64)")).alias("some")).select(
+        "row", F.col("block").alias("first"), (F.col("block") + 63).alias("last"), "some")
+    return settled.union(later).groupBy("row").agg(F.collect_list(F.struct("first", "last", "some")).alias("covers"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 100) -> DataFrame:
@@ -135,8 +148,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 100) ->
                 data = np.frombuffer(_bytes(text), dtype=np.uint8)
                 edge = np.zeros(len(data) + 1, dtype=np.int32)
                 if ranges:
-                    np.add.at(edge, [r["first"] for r in ranges], 1)
-                    np.add.at(edge, [r["last"] + length for r in ranges], -1)
+                    whole = [(r["first"], r["last"]) for r in ranges if r["some"] is None]
+                    some = [(r["first"], r["some"]) for r in ranges if r["some"] is not None]
+                    first, last = np.array(whole, dtype=np.int64).reshape(-1, 2).T
+                    block, bits = np.array(some, dtype=np.int64).reshape(-1, 2).T
+                    of, bit = np.nonzero((bits[:, None] >> np.arange(64)) & 1)
+                    np.add.at(edge, np.concatenate([first, block[of] + bit]), 1)
+                    np.add.at(edge, np.concatenate([last, block[of] + bit]) + length, -1)
                 gone = np.cumsum(edge[:-1]) > 0
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
                 rows.append((doc_id, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
