@@ -98,6 +98,14 @@ def test_archives_of_national_hours(spark):
     assert got == {20: ("00009", dec("3.0"), dec("9.0"), 10, 28, 5), 21: ("00009", None, None, 40, None, None), 22: ("00009", None, None, None, None, 2)}
 
 
+def test_archives_are_unpacked_in_several_tasks(spark):
+    from wxlake.sources.archives import ARCHIVES_PER_TASK, archive_members
+
+    packed = [(f"{n}.zip", ts("2024-01-01"), archive("a;b\n")) for n in range(4 * ARCHIVES_PER_TASK)]
+    members = archive_members(spark.createDataFrame(packed, "path string, landed_at timestamp_ntz, content binary").coalesce(1))
+    assert members.count() == 2 * len(packed) and members.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_nightly_run_reports_changes_once(spark, sf0001, scratch):
     from wxlake.plans.daily import daily_layout, daily_masks, export_daily
 

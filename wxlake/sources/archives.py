@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # The function below runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Thousands of packed archives fit into one input split, and their lines would all fall to one task.
+ARCHIVES_PER_TASK = 16
+
 
 def _members(batches):
     import io
@@ -43,9 +46,11 @@ def archive_members(archives: DataFrame) -> DataFrame:
     """(path, landed_at, member, position, text, chosen) for every member of ``archives`` (path, landed_at, content).
 
     ``chosen`` marks the member a feed reads: in a ZIP the last one whose name starts with ``produkt``, in a KMZ the
-    first one.  Archives that cannot be read are skipped.  Texts stay in the task that unpacked them.
+    first one.  Archives that cannot be read are skipped.  Texts stay in the task that unpacked them, and a task gets
+    about ``ARCHIVES_PER_TASK`` archives.
     """
-    return archives.select("path", "landed_at", "content").mapInPandas(
+    tasks = -(-archives.count() // ARCHIVES_PER_TASK) or 1
+    return archives.select("path", "landed_at", "content").repartition(tasks, "path", "landed_at").mapInPandas(
         _members, "path string, landed_at timestamp_ntz, member string, position int, text string, chosen boolean")
 
 
@@ -64,5 +69,7 @@ def member_records(members: DataFrame, sep: str = ";") -> DataFrame:
         return F.transform(F.split(line, sep), lambda x: F.trim(x))
 
     lines = members.where("chosen").select("path", "landed_at", F.split("text", "\r?\n").alias("lines"))
-    return lines.select("path", "landed_at", fields(F.col("lines")[0]).alias("header"), F.posexplode("lines").alias("line_no", "line")).where(
+    # Named before the lines part, or every line would carry all lines of its member along.
+    named = lines.withColumn("header", fields(F.col("lines")[0]))
+    return named.select("path", "landed_at", "header", F.posexplode("lines").alias("line_no", "line")).where(
         "line_no > 0 and trim(line) <> ''").select("path", "landed_at", "line_no", "header", fields(F.col("line")).alias("fields"))
