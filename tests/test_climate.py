@@ -62,6 +62,27 @@ def test_days_beside_the_median_of_neighbours(spark):
     assert sorted(got) == sorted(want) and want
 
 
+def shuffled_rows(plan):
+    """Rows written to the exchanges of an executed plan."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    below = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_days_are_not_sent_to_every_neighbour(spark):
+    places = [f"s{i}" for i in range(40)]
+    days = [daily("daily_ghcn", s, dt.date(2020, 1, 1) + dt.timedelta(d), tmin=Decimal(k), tmax=Decimal(k + 1), prcp=Decimal(1))
+            for k, s in enumerate(places) for d in range(50)]
+    checked = climate.check_against_neighbours(spark, write_tables(spark, stations=[station(s) for s in places], daily_ghcn=days))
+    assert {r.neighbours for r in checked.collect()} == {39}
+    assert shuffled_rows(checked._jdf.queryExecution().executedPlan()) < 2 * len(days)
+
+
 def snht(months):
     by = {}
     for _, m, t in months:

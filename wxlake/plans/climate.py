@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxlake.operators.neighbours import neighbour_pairs
+from wxlake.operators.neighbours import neighbour_medians, neighbour_pairs
 from wxlake.plans.daily import export_daily
 from wxlake.plans.monthly import export_monthly, export_normals
-from wxlake.session import join_dimension, work_dir
+from wxlake.session import join_dimension, staged
 from wxlake.sources.tables import Tables
 
 CHECKED_MEASURES = ("tmin", "tmax")
@@ -20,22 +20,10 @@ def check_against_neighbours(spark: SparkSession, root: str, as_of=None, radius_
     One row per station, date and measure with a value and at least one neighbour that has one too.
     """
     stations = Tables(spark, root)["stations"]
-    path = work_dir(spark, "neighbours")
-    neighbour_pairs(stations, radius_km).select("station", "neighbour").write.parquet(path)
-    pairs = spark.read.schema("station string, neighbour string").parquet(path)
-    # A station also gets its own days, so that one aggregation sees its value and those around it.
-    own = pairs.select("station", F.col("station").alias("neighbour")).distinct()
-    given = export_daily(spark, root, as_of).select(F.col("station").alias("neighbour"), "date", *CHECKED_MEASURES)
-    met = given.join(pairs.unionByName(own), "neighbour").withColumn("own", F.col("station") == F.col("neighbour"))
-    aggregates = []
-    for m in CHECKED_MEASURES:
-        other = F.when(~F.col("own"), F.col(m).cast("double"))
-        aggregates += [F.max(F.when(F.col("own"), F.col(m))).alias(m), F.count(other).cast("int").alias(f"{m}_n"), F.median(other).alias(f"{m}_mid")]
-    days = met.groupBy("station", "date").agg(*aggregates)
-    long = days.select("station", "date", F.explode(F.array(*[F.struct(
-        F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"{m}_n").alias("neighbours"), F.col(f"{m}_mid").alias("expected"))
-        for m in CHECKED_MEASURES])).alias("v")).select("station", "date", "v.*")
-    return long.where("value is not null and neighbours > 0").withColumn("difference", F.col("value").cast("double") - F.col("expected"))
+    pairs = staged(neighbour_pairs(stations, radius_km).select("station", "neighbour"), "neighbours")
+    days = staged(export_daily(spark, root, as_of).select("station", "date", *CHECKED_MEASURES), "checked-days")
+    return neighbour_medians(days, pairs, stations, CHECKED_MEASURES).withColumn(
+        "difference", F.col("value").cast("double") - F.col("expected"))
 
 
 def station_breaks(months: DataFrame, min_months: int) -> DataFrame:
