@@ -58,7 +58,7 @@ def fuse_ranked(cands: DataFrame, keys: list[str], measures) -> DataFrame:
     for m in measures:
         o = F.when(F.col(m).isNotNull(), F.col("rank"))
         aggs += [F.min_by(m, o).alias(m), F.min_by(f"{m}__mask", o).alias(f"{m}__mask")]
-    return cands.groupBy(*keys).agg(*aggs)
+    return cands.repartition(*keys).groupBy(*keys).agg(*aggs)
 
 
 def daily_masks(spark: SparkSession, root: str, as_of=None, min_count: int = 23, tables=None) -> DataFrame:
