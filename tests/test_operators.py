@@ -165,10 +165,11 @@ def test_period_ends(spark):
 
 
 def test_rows_are_dealt_out_by_key_before_they_are_grouped(spark):
+    from wxlake.operators.fusion import fuse
     from wxlake.plans.daily import fuse_ranked
 
     rows = spark.createDataFrame([("a", 1, 0, 7, 1), ("a", 1, 1, 8, 2)], "k string, v int, rank int, v__mask int, src int")
-    for grouped in (upsert(rows, rows.limit(1), ["k"], ["v"]), fuse_ranked(rows, ["k"], ["v"])):
+    for grouped in (fuse(rows, ["k"], ["v"], order="rank"), upsert(rows, rows.limit(1), ["k"], ["v"]), fuse_ranked(rows, ["k"], ["v"])):
         plan = grouped._jdf.queryExecution().executedPlan().toString()
         # Read from the end of the work to its start: every aggregate comes after the rows of a key have met.
         assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
