@@ -2,9 +2,11 @@
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from helpers import hourly, station, write_tables
 from wxlake.model import SCHEMAS
 from wxlake.plans import analysis, catalog
 from wxlake.plans.hourly import export_hourly_all
@@ -98,3 +100,19 @@ def test_product_coverage_ignores_forecasts(spark):
     normals = spark.createDataFrame([("A", 1961, 1990, 1, 1.0), ("A", 1991, 2020, 1, 1.0)], "station string, start int, end int, month int, tmax double")
     got = {(r.station, r.mode): (r.start, r.end) for r in product_coverage(days, months, normals).collect()}
     assert got == {("A", "D"): (d(2020, 1, 2), d(2020, 1, 5)), ("A", "M"): (d(2019, 12, 1), d(2020, 2, 1)), ("A", "N"): (d(1961, 1, 1), d(2020, 12, 31))}
+
+
+def test_product_coverage_fuses_the_hours_once(spark):
+    from wxlake.plans.daily import export_daily
+    from wxlake.plans.inventory import product_coverage, refresh_inventory_products
+    from wxlake.plans.monthly import export_monthly, export_normals
+
+    # 23 hours make a day, but not one that counts for its month; the other days are whole.
+    hours = [hourly("hourly_isd", "00001", dt.datetime(2024, 2, 1) + dt.timedelta(hours=k), temp=Decimal(k % 24)) for k in range(1, 29 * 24)]
+    hours += [hourly("hourly_isd", "00002", dt.datetime(2024, 2, 1) + dt.timedelta(hours=k), temp=Decimal(k % 24)) for k in range(29 * 24)]
+    root = write_tables(spark, stations=[station("00001"), station("00002")], hourly_isd=hours)
+    got = refresh_inventory_products(spark, root)
+    assert not [f for f in got.inputFiles() if "hourly_" in f]
+    want = product_coverage(export_daily(spark, root), export_monthly(spark, root), export_normals(spark, root))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert {(r.station, r["mode"]) for r in got.collect()} == {("00001", "D"), ("00002", "D"), ("00002", "M")}

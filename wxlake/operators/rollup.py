@@ -47,6 +47,11 @@ def day_rollup(df: DataFrame, keys: list[str], min_count: int, with_masks: bool,
     input has ``<m>__src`` source bits and the output ``<m>__mask``: the
     sources behind each value.
     """
+    return gated_days(day_sums(df, keys, with_masks), keys, min_count, with_masks, wdir_integer)
+
+
+def day_sums(df: DataFrame, keys: list[str], with_masks: bool) -> DataFrame:
+    """What ``day_rollup`` gathers per ``keys`` before any gate: ``gated_days`` makes days of it for one ``min_count`` or several."""
     have = set(df.columns)
 
     def col(m):
@@ -64,8 +69,11 @@ def day_rollup(df: DataFrame, keys: list[str], min_count: int, with_masks: bool,
         aggs += circular_sums("wdir")
     else:
         aggs += [F.lit(None).cast("double").alias("wdir__sin"), F.lit(None).cast("double").alias("wdir__cos")]
-    g = df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs)
 
+
+def gated_days(sums: DataFrame, keys: list[str], min_count: int, with_masks: bool, wdir_integer: bool = True) -> DataFrame:
+    """The days of ``day_rollup`` from their ``day_sums``."""
     def gate(m_in: str, value: Column) -> Column:
         return F.when(F.col(f"n_{m_in}") >= min_count, value)
 
@@ -87,7 +95,7 @@ def day_rollup(df: DataFrame, keys: list[str], min_count: int, with_masks: bool,
         for m, src in inputs.items():
             out.append(gate(src, F.col(f"{src}__bits")).alias(f"{m}__mask"))
         out.append(F.lit(None).cast("int").alias("tsun__mask"))
-    return g.select(*out)
+    return sums.select(*out)
 
 
 MONTH_MEANS = ("tavg", "tmin", "tmax", "wspd", "pres")

@@ -12,7 +12,7 @@ from wxlake.functions.timefn import to_local
 from wxlake.model import DAILY_LETTERS, DAILY_MEASURES, HOURLY_TABLES, MEASURE_TYPES, SOURCE_BITS, TABLES
 from wxlake.operators.fusion import stack
 from wxlake.operators.quality import core_present
-from wxlake.operators.rollup import day_rollup
+from wxlake.operators.rollup import day_sums, gated_days
 from wxlake.plans.common import date_lit, horizon_date, ts_lit
 from wxlake.plans.hourly import fused_hours
 from wxlake.session import join_dimension
@@ -32,12 +32,12 @@ def hours_prefilter(as_of) -> "F.Column":
     return F.col("time") < ts_lit(last)
 
 
-def rolled_hours(tables: Tables, min_count: int, as_of, sources=HOURLY_TABLES) -> DataFrame:
-    """Fused hours rolled up per station and local day; a fused hour is dated by its earliest report."""
+def summed_hours(tables: Tables, as_of=None, sources=HOURLY_TABLES) -> DataFrame:
+    """Fused hours summed up per station and local day; a fused hour is dated by its earliest report."""
     fused = fused_hours(tables, sources, hours_prefilter(as_of))
     zoned = join_dimension(fused, station_zones(tables), "station")
     zoned = zoned.withColumn("date", F.to_date(to_local("first_time", "tz")))
-    return day_rollup(zoned, ["station", "date"], min_count, with_masks=True)
+    return day_sums(zoned, ["station", "date"], with_masks=True)
 
 
 def daily_source(tables: Tables, name: str, as_of) -> DataFrame:
@@ -61,13 +61,14 @@ def fuse_ranked(cands: DataFrame, keys: list[str], measures) -> DataFrame:
     return cands.repartition(*keys).groupBy(*keys).agg(*aggs)
 
 
-def daily_masks(spark: SparkSession, root: str, as_of=None, min_count: int = 23, tables=None) -> DataFrame:
+def daily_masks(spark: SparkSession, root: str, as_of=None, min_count: int = 23, tables=None, hours: DataFrame | None = None) -> DataFrame:
     """The fused daily product with source masks instead of letters (shared by the monthly product).
 
-    ``tables`` may supply the input frames by table name instead of ``root``.
+    ``tables`` may supply the input frames by table name instead of ``root``, and ``hours`` their ``summed_hours``.
     """
     tables = tables if tables is not None else Tables(spark, root)
-    rolled = rolled_hours(tables, min_count, as_of).filter(F.col("date") <= date_lit(horizon_date(as_of)))
+    hours = hours if hours is not None else summed_hours(tables, as_of)
+    rolled = gated_days(hours, ["station", "date"], min_count, with_masks=True).filter(F.col("date") <= date_lit(horizon_date(as_of)))
     cands = stack([
         daily_source(tables, "daily_national", as_of).withColumn("rank", F.lit(0)),
         daily_source(tables, "daily_ghcn", as_of).withColumn("rank", F.lit(1)),
@@ -85,7 +86,7 @@ def daily_layout(d: DataFrame) -> DataFrame:
     return d.select(*cols)
 
 
-def export_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def export_daily(spark: SparkSession, root: str, as_of=None, hours: DataFrame | None = None) -> DataFrame:
     """Per station and local day: daily national (A), GHCN (B), then gated rollups of fused hours
     (C..G by hourly source), each value with the letters of the sources behind it."""
-    return daily_layout(daily_masks(spark, root, as_of, min_count=23))
+    return daily_layout(daily_masks(spark, root, as_of, min_count=23, hours=hours))

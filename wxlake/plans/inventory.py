@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wxlake.model import DAILY_TABLES, HOURLY_TABLES
 from wxlake.operators.fusion import stack
+from wxlake.session import staged
 from wxlake.sources.tables import Tables
 
 INVENTORY_KEYS = ["station", "mode"]
@@ -78,12 +79,14 @@ def product_coverage(daily: DataFrame, monthly: DataFrame, normals: DataFrame) -
 
 
 def refresh_inventory_products(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Modes D, M and N computed from the daily, monthly and normals products."""
-    from wxlake.plans.daily import export_daily
-    from wxlake.plans.monthly import export_monthly, export_normals
-
-    return product_coverage(export_daily(spark, root, as_of), export_monthly(spark, root, as_of),
-                            export_normals(spark, root, as_of))
+    """Modes D, M and N computed from the daily, monthly and normals products, for which the hours are fused once."""
+    from wxlake.plans.daily import export_daily, summed_hours
+    from wxlake.plans.monthly import export_monthly, export_normals, monthly_masks
+
+    hours = staged(summed_hours(Tables(spark, root), as_of), "summed-hours")
+    months = staged(monthly_masks(spark, root, as_of, hours), "months")
+    return product_coverage(export_daily(spark, root, as_of, hours), export_monthly(spark, root, as_of, months),
+                            export_normals(spark, root, as_of, months))
 
 
 def refresh_inventory_wide(spark: SparkSession, root: str) -> DataFrame:

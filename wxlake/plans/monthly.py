@@ -19,9 +19,10 @@ def month_start_ok(as_of):
     return F.make_date(F.col("year"), F.col("month"), F.lit(1)) <= date_lit(horizon_date(as_of))
 
 
-def monthly_masks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def monthly_masks(spark: SparkSession, root: str, as_of=None, hours: DataFrame | None = None) -> DataFrame:
+    """The monthly product with source masks instead of letters; ``hours`` may supply the ``summed_hours`` of ``root``."""
     tables = Tables(spark, root)
-    days = daily_masks(spark, root, as_of, min_count=24)
+    days = daily_masks(spark, root, as_of, min_count=24, hours=hours)
     rebuilt = month_rollup(days, MONTHLY_MEASURES, with_masks=True)
     official = tables["monthly_global"]
     ocols = [F.col("station"), F.col("year"), F.col("month")]
@@ -33,10 +34,13 @@ def monthly_masks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return fuse_ranked(cands, ["station", "year", "month"], MONTHLY_MEASURES)
 
 
-def export_monthly(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def export_monthly(spark: SparkSession, root: str, as_of=None, months: DataFrame | None = None) -> DataFrame:
     """Per station and month: official months (B), then months rebuilt from complete runs of
-    fused days (C..I), each value with the letters of the sources behind it."""
-    d = monthly_masks(spark, root, as_of)
+    fused days (C..I), each value with the letters of the sources behind it.
+
+    ``months`` may supply the ``monthly_masks``, as also for ``export_normals``.
+    """
+    d = months if months is not None else monthly_masks(spark, root, as_of)
     cols = [F.col("station"), F.col("year"), F.col("month")]
     cols += [F.col(m).cast(MEASURE_TYPES[m]).alias(m) for m in MONTHLY_MEASURES]
     cols += [F.when(F.col(m).isNotNull(), letters(f"{m}__mask", MONTHLY_LETTERS)).alias(f"{m}_flag")
@@ -49,11 +53,12 @@ def export_monthly_source_map(spark: SparkSession, root: str, as_of=None) -> Dat
     return export_monthly(spark, root, as_of).select("station", "year", "month", *[f"{m}_flag" for m in MONTHLY_MEASURES])
 
 
-def export_normals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def export_normals(spark: SparkSession, root: str, as_of=None, months: DataFrame | None = None) -> DataFrame:
     """30-year monthly normals per station and period from the monthly product; official
     normals override computed values measure by measure (wspd is computed only)."""
     tables = Tables(spark, root)
-    months = monthly_masks(spark, root, as_of).select("station", "year", "month", *NORMALS_MEASURES)
+    months = months if months is not None else monthly_masks(spark, root, as_of)
+    months = months.select("station", "year", "month", *NORMALS_MEASURES)
     computed = normals_rollup(months, NORMALS_MEASURES, before_year=as_datetime(as_of).year)
     official = tables["normals_global"].select(
         "station", "start", "end", "month", *[F.col(m) for m in NORMALS_MEASURES if m != "wspd"])
